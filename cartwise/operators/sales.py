@@ -27,26 +27,29 @@ def _first_day_rows(tx: DataFrame) -> DataFrame:
     return first.groupBy("basket_date").agg(F.sum("_rows").cast("long").alias("new_customers_estimate"))
 
 
-def sales_daily(tx: DataFrame, window_rows: int = 7) -> DataFrame:
-    """Daily metrics, a first-purchase estimate, a rolling mean over the last
-    ``window_rows`` dated rows and running totals."""
-    d = F.col("basket_date")
-    daily = tx.groupBy("basket_date").agg(
-        F.count_distinct("basket_id").alias("total_transactions"),
-        F.count_distinct("customer_id").alias("unique_customers"),
-        F.count_distinct("product_id").alias("unique_products"),
-        F.sum("basket_count").alias("total_items_sold"),
-        F.avg("basket_count").alias("_avg"),
+def daily_base(tx: DataFrame) -> DataFrame:
+    """Per-date aggregates of ``sales_daily`` that depend only on that date's rows."""
+    return tx.groupBy("basket_date").agg(
+        F.count_distinct("basket_id").cast("long").alias("total_transactions"),
+        F.count_distinct("customer_id").cast("long").alias("unique_customers"),
+        F.count_distinct("product_id").cast("long").alias("unique_products"),
+        F.sum("basket_count").cast("long").alias("total_items_sold"),
+        F.avg("basket_count").alias("avg_count"),
     )
-    daily = daily.join(_first_day_rows(tx), "basket_date", "left")
+
+
+def finish_daily(base: DataFrame, new_customers: DataFrame, window_rows: int = 7) -> DataFrame:
+    """Add the first-purchase estimate, rolling mean and running totals to
+    per-date aggregates. Sees one row per date."""
+    d = F.col("basket_date")
+    daily = base.join(new_customers, "basket_date", "left")
     by_date = Window.orderBy("basket_date")
     rolling = by_date.rowsBetween(-(window_rows - 1), 0)
     running = by_date.rangeBetween(Window.unboundedPreceding, Window.currentRow)
     return daily.select(
         "basket_date", day_name(d).alias("day_name"), F.dayofweek(d).cast("long").alias("day_of_week"),
-        F.col("total_transactions").cast("long"), F.col("unique_customers").cast("long"),
-        F.col("unique_products").cast("long"), F.col("total_items_sold").cast("long"),
-        rnd(F.col("_avg"), 2).alias("avg_basket_size"),
+        "total_transactions", "unique_customers", "unique_products", "total_items_sold",
+        rnd(F.col("avg_count"), 2).alias("avg_basket_size"),
         rnd(F.try_divide(F.col("total_items_sold").cast("double"),
                          F.nullif(F.col("unique_customers"), F.lit(0)).cast("double")), 2).alias("avg_items_per_customer"),
         F.coalesce(F.col("new_customers_estimate"), F.lit(0)).cast("long").alias("new_customers_estimate"),
@@ -56,6 +59,18 @@ def sales_daily(tx: DataFrame, window_rows: int = 7) -> DataFrame:
     )
 
 
+def new_customers_by_date(first: DataFrame) -> DataFrame:
+    """From (customer_id, first_date, first_rows): rows on first dates per date."""
+    return first.groupBy(F.col("first_date").alias("basket_date")).agg(
+        F.sum("first_rows").cast("long").alias("new_customers_estimate"))
+
+
+def sales_daily(tx: DataFrame, window_rows: int = 7) -> DataFrame:
+    """Daily metrics, a first-purchase estimate, a rolling mean over the last
+    ``window_rows`` dated rows and running totals."""
+    return finish_daily(daily_base(tx), _first_day_rows(tx), window_rows)
+
+
 def _busiest_day(tx: DataFrame, keys: list[str]) -> DataFrame:
     """Day name with the most rows per group; ties to the alphabetically least.
 

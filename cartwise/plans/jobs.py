@@ -9,10 +9,13 @@ tables: those write under the session's shared work folder (see
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cartwise.operators import affinity, customers, products, quality, sales
 from cartwise.operators.enrich import date_spine_over
-from cartwise.plans import build
+from cartwise.operators.validation import validate_baskets as _validate
+from cartwise.plans import build, incremental
+from cartwise.sources import store, uploads
 from cartwise.plans.inputs import Inputs
 from cartwise.session import work_dir
 
@@ -208,3 +211,66 @@ def build_marts(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_and_test(spark: SparkSession, data_dir: str) -> DataFrame:
     i = Inputs(spark, data_dir)
     return build.build_and_test(i.basket_lines, i.customer_profiles, work_dir(spark, "checked_marts"))
+
+
+# Loads with a quarantine -------------------------------------------------------
+
+def _store_split(parsed: DataFrame, root: str) -> DataFrame:
+    """Store parsed lines once, then accepted rows and the quarantine from that
+    stored copy, under one commit; return the stored parse."""
+    version = store.new_version()
+    stored = store.write_part(parsed, root, "upload", version, "lines")
+    store.write_part(uploads.accepted_rows(stored), root, "upload", version, "accepted")
+    store.write_part(uploads.quarantined_rows(stored), root, "upload", version, "quarantine")
+    store.commit(parsed.sparkSession, root, "upload", version, None)
+    return stored.drop("line")
+
+
+def load_basket_upload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parse uploaded basket files; store accepted rows and quarantined lines."""
+    parsed = uploads.parse_basket_upload(Inputs(spark, data_dir).raw("upload_lines"))
+    return _store_split(parsed, work_dir(spark, "uploads", "baskets"))
+
+
+def load_customer_upload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parse uploaded customer files; store accepted rows and quarantined lines."""
+    parsed = uploads.parse_customer_upload(Inputs(spark, data_dir).raw("upload_lines"))
+    return _store_split(parsed, work_dir(spark, "uploads", "customers"))
+
+
+def validate_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tag every raw line with its reject reason; store accepted and quarantined rows."""
+    checked = _validate(Inputs(spark, data_dir).basket_lines)
+    root = work_dir(spark, "validated_baskets")
+    version = store.new_version()
+    stored = store.write_part(checked, root, "baskets", version, "checked")
+    store.write_part(stored.where(F.col("reject_reason").isNull()).drop("reject_reason"),
+                     root, "baskets", version, "accepted")
+    store.write_part(stored.where(F.col("reject_reason").isNotNull()), root, "baskets", version, "quarantine")
+    store.commit(spark, root, "baskets", version, None)
+    return stored
+
+
+# Profile state and incremental loads ----------------------------------------------
+
+def upsert_customer_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    i = Inputs(spark, data_dir)
+    return incremental.apply_profile_changes(i.customer_profiles, i.raw("profile_changes"),
+                                             work_dir(spark, "profiles", incremental.slug(data_dir)))
+
+
+def customer_profile_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    i = Inputs(spark, data_dir)
+    return incremental.store_profile_history(i.customer_profiles, i.raw("profile_changes"),
+                                             work_dir(spark, "profile_history", incremental.slug(data_dir)))
+
+
+def incremental_basket_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    return incremental.load_baskets_incrementally(
+        Inputs(spark, data_dir).basket_lines, work_dir(spark, "basket_table", incremental.slug(data_dir)))
+
+
+def refresh_sales_daily_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    i = Inputs(spark, data_dir)
+    return incremental.refresh_sales_daily(i.basket_lines, i.customers,
+                                           work_dir(spark, "sales_daily_refresh", incremental.slug(data_dir)))

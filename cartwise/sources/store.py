@@ -79,3 +79,15 @@ def read_current(spark: SparkSession, root: str, name: str) -> DataFrame | None:
     if found is None:
         return None
     return spark.read.parquet(data_path(root, name, found[0]))
+
+
+def write_part(df: DataFrame, root: str, name: str, version: str, part: str) -> DataFrame:
+    """Write one table of a not yet committed version and return it read back,
+    so later parts are computed from stored data instead of recomputed."""
+    path = f"{data_path(root, name, version)}/{part}"
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def read_part(spark: SparkSession, root: str, name: str, version: str, part: str) -> DataFrame:
+    return spark.read.parquet(f"{data_path(root, name, version)}/{part}")
