@@ -18,6 +18,9 @@ from cartwise.plans import build, incremental
 from cartwise.sources import store, uploads
 from cartwise.plans.inputs import Inputs
 from cartwise.session import work_dir
+from cartwise.sources.tables import BASKET_LINES, PROFILE_CHANGES
+from cartwise.streaming import basket_streams as streams
+from cartwise.streaming.sinks import read_stream
 
 
 def clean_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -274,3 +277,59 @@ def refresh_sales_daily_late_rows(spark: SparkSession, data_dir: str) -> DataFra
     i = Inputs(spark, data_dir)
     return incremental.refresh_sales_daily(i.basket_lines, i.customers,
                                            work_dir(spark, "sales_daily_refresh", incremental.slug(data_dir)))
+
+
+# Streams ---------------------------------------------------------------------------
+
+def _basket_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_stream(spark, data_dir, "basket_lines*.parquet", BASKET_LINES)
+
+
+def _stream_root(spark: SparkSession, data_dir: str, name: str) -> str:
+    return work_dir(spark, "streams", incremental.slug(data_dir), name)
+
+
+def stream_clean_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
+    return streams.stream_clean_baskets(_basket_stream(spark, data_dir), _stream_root(spark, data_dir, "clean"))
+
+
+def stream_sales_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    return streams.stream_sales_daily(_basket_stream(spark, data_dir), _stream_root(spark, data_dir, "sales_daily"))
+
+
+def stream_late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return streams.stream_late_arrivals(_basket_stream(spark, data_dir), _stream_root(spark, data_dir, "late"))
+
+
+def stream_product_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return streams.stream_product_totals(_basket_stream(spark, data_dir),
+                                         _stream_root(spark, data_dir, "product_totals"))
+
+
+def stream_customer_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
+    return streams.stream_customer_first_seen(_basket_stream(spark, data_dir),
+                                              _stream_root(spark, data_dir, "first_seen"))
+
+
+def stream_quality_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return streams.stream_quality_counts(_basket_stream(spark, data_dir), _stream_root(spark, data_dir, "quality"))
+
+
+def stream_arrivals_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    return streams.stream_arrivals_hourly(_basket_stream(spark, data_dir), _stream_root(spark, data_dir, "arrivals"))
+
+
+def stream_sliding_week_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    return streams.stream_sliding_week_sales(_basket_stream(spark, data_dir),
+                                             _stream_root(spark, data_dir, "sliding_week"))
+
+
+def stream_purchase_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return streams.stream_purchase_sessions(_basket_stream(spark, data_dir),
+                                            _stream_root(spark, data_dir, "sessions"))
+
+
+def stream_profile_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
+    changes = read_stream(spark, data_dir, "profile_changes*.parquet", PROFILE_CHANGES)
+    return streams.stream_profile_upserts(Inputs(spark, data_dir).customer_profiles, changes,
+                                          _stream_root(spark, data_dir, "profile_upserts"))
