@@ -1,6 +1,6 @@
 """Column expressions shared by the operators (all JVM-side built-ins)."""
 
-from cartwise.functions.columns import (  # noqa: F401
+from cartwise.functions.columns import (
     CUTOFF_DATE,
     day_name,
     line_key,
@@ -10,3 +10,5 @@ from cartwise.functions.columns import (  # noqa: F401
     utrim,
     week_start,
 )
+
+__all__ = ["CUTOFF_DATE", "day_name", "line_key", "most_frequent", "rnd", "sunday_week", "utrim", "week_start"]

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwise.operators import affinity, customers, products, quality, sales
+from cartwise.operators import affinity, approx, customers, graph, itemsets, learn, products, quality, sales
 from cartwise.operators.enrich import date_spine_over
 from cartwise.operators.validation import validate_baskets as _validate
 from cartwise.plans import build, incremental
@@ -333,3 +333,52 @@ def stream_profile_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
     changes = read_stream(spark, data_dir, "profile_changes*.parquet", PROFILE_CHANGES)
     return streams.stream_profile_upserts(Inputs(spark, data_dir).customer_profiles, changes,
                                           _stream_root(spark, data_dir, "profile_upserts"))
+
+
+# Approximate aggregates ----------------------------------------------------------
+
+def approx_distinct_buyers_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_distinct_buyers(Inputs(spark, data_dir).baskets)
+
+
+def approx_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_top_products(Inputs(spark, data_dir).baskets)
+
+
+def approx_basket_count_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_basket_count_quantiles(Inputs(spark, data_dir).baskets)
+
+
+def approx_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_rfm_scores(customers.rfm_base(Inputs(spark, data_dir).tx))
+
+
+def approx_product_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_product_affinity(Inputs(spark, data_dir).tx)
+
+
+# Itemsets, graph and learned models ------------------------------------------------
+
+def frequent_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    return itemsets.frequent_itemsets(Inputs(spark, data_dir).tx)[0]
+
+
+def association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    found, n = itemsets.frequent_itemsets(Inputs(spark, data_dir).tx)
+    return itemsets.association_rules(found, n)
+
+
+def product_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+    return graph.product_communities(product_affinity(spark, data_dir))
+
+
+def product_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
+    return graph.product_pagerank(product_affinity(spark, data_dir))
+
+
+def customer_kmeans_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
+    return learn.customer_kmeans(customers.rfm_base(Inputs(spark, data_dir).tx))
+
+
+def product_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return learn.product_recommendations(Inputs(spark, data_dir).baskets)
