@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cartwise.functions.columns import CUTOFF_DATE, rnd
 from cartwise.operators.ranking import Order, global_ntiles
+from cartwise.session import cut_lineage
 
 RFM_KEY = ("customer_id", "gender", "age_band", "tenure_segment")
 
@@ -55,13 +56,17 @@ def segment_label(r: Column, f: Column, m: Column) -> Column:
             .otherwise(SEGMENTS[6]))
 
 
-def customer_segments(rfm: DataFrame, id_buckets: int = 256) -> DataFrame:
+def customer_segments(rfm: DataFrame, id_buckets: int = 256, materialize: bool = False) -> DataFrame:
     """Quintile R, F and M scores, their mean and one of seven labels.
 
     Scores are exact ``ntile(5)`` positions with ties broken by the row key,
     computed without a single-partition window. Equal customers can thus get
     different scores; ``approx_rfm_scores`` is the tie-respecting variant.
+    Scoring reads its input twice (cut points, then numbering); with
+    ``materialize`` the input is checkpointed first instead of recomputed.
     """
+    if materialize:
+        rfm = cut_lineage(rfm)
     ties = [Order("customer_id"), Order("gender"), Order("age_band"), Order("tenure_segment")]
     metrics = [(Order("recency_days", ascending=False, nulls_first=False), "recency_score"),
                (Order("frequency"), "frequency_score"),
@@ -161,7 +166,7 @@ def rfm_segment_transitions(tx: DataFrame, first: datetime.date = datetime.date(
     """
     def at(snapshot: datetime.date) -> DataFrame:
         seg = customer_segments(rfm_base(tx.where(F.col("basket_date") <= F.lit(snapshot)), snapshot),
-                                id_buckets)
+                                id_buckets, materialize=True)
         return seg.select(*RFM_KEY, "rfm_segment")
 
     before = at(first).withColumnRenamed("rfm_segment", "from_segment")

@@ -120,8 +120,10 @@ def sales_monthly(baskets: DataFrame) -> DataFrame:
         F.sum("basket_count").alias("total_items_sold"),
         F.avg("basket_count").alias("_avg"),
     ).withColumn("_m", F.col("purchase_year") * 12 + F.col("purchase_month"))
-    prev = monthly.select((F.col("_m") + 1).alias("_m"), F.col("total_transactions").alias("_prev"))
-    joined = monthly.join(prev, "_m", "left")
+    # One row per month: the window is bounded by the calendar.
+    by_month = Window.orderBy("_m")
+    joined = monthly.withColumn("_prev", F.when(F.lag("_m").over(by_month) == F.col("_m") - 1,
+                                                F.lag("total_transactions").over(by_month)))
     cur, pm = F.col("total_transactions").cast("double"), F.col("_prev").cast("double")
     return joined.select(
         "purchase_year", "purchase_month",

@@ -19,7 +19,7 @@ class Inputs:
         self.data_dir = data_dir
 
     def raw(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.data_dir, name)
+        return read_table(self.spark, self.data_dir, name, self.spark.sparkContext.defaultParallelism)
 
     @cached_property
     def basket_lines(self) -> DataFrame:

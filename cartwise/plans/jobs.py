@@ -17,7 +17,7 @@ from cartwise.operators.validation import validate_baskets as _validate
 from cartwise.plans import build, incremental
 from cartwise.sources import store, uploads
 from cartwise.plans.inputs import Inputs
-from cartwise.session import work_dir
+from cartwise.session import cut_lineage, work_dir
 from cartwise.sources.tables import BASKET_LINES, PROFILE_CHANGES
 from cartwise.streaming import basket_streams as streams
 from cartwise.streaming.sinks import read_stream
@@ -40,7 +40,7 @@ def rfm_base(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    return customers.customer_segments(customers.rfm_base(Inputs(spark, data_dir).tx))
+    return customers.customer_segments(customers.rfm_base(Inputs(spark, data_dir).tx), materialize=True)
 
 
 def segment_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -188,15 +188,17 @@ def check_no_future_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def suite_tables(i: Inputs) -> dict[str, DataFrame]:
-    """Every table the default check suite looks at, lazily planned."""
-    tx = i.tx
-    rfm = customers.rfm_base(tx)
+    """Every table the default check suite looks at. Each is read by up to
+    three checks, so each is materialised once in the checkpoint folder."""
+    tx = cut_lineage(i.tx)
+    rfm = cut_lineage(customers.rfm_base(tx))
     return {
         "basket_lines": i.basket_lines, "customer_profiles": i.customer_profiles,
-        "clean_baskets": i.baskets, "clean_customers": i.customers, "enrich_transactions": tx,
-        "rfm_base": rfm, "sales_daily": sales.sales_daily(tx), "sales_weekly": sales.sales_weekly(tx),
-        "customer_segments": customers.customer_segments(rfm),
-        "product_performance": products.product_performance(tx),
+        "clean_baskets": cut_lineage(i.baskets), "clean_customers": i.customers, "enrich_transactions": tx,
+        "rfm_base": rfm, "sales_daily": cut_lineage(sales.sales_daily(tx)),
+        "sales_weekly": cut_lineage(sales.sales_weekly(tx)),
+        "customer_segments": cut_lineage(customers.customer_segments(rfm)),
+        "product_performance": cut_lineage(products.product_performance(tx)),
     }
 
 

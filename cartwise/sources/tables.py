@@ -58,13 +58,18 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, data_dir: str, name: str, min_partitions: int | None = None) -> DataFrame:
     """Scan one raw table; known tables are conformed to their schema.
 
     The cast is a no-op when the stored types already match, so column
-    pruning and filter pushdown still reach the Parquet scan.
+    pruning and filter pushdown still reach the Parquet scan. When the scan
+    splits into fewer than ``min_partitions`` tasks (a file written as one
+    row group), rows are spread round-robin so per-row work before the
+    first shuffle uses every core; a scan of many files is left as it is.
     """
     df = spark.read.parquet(table_path(data_dir, name))
+    if min_partitions and df.rdd.getNumPartitions() < min_partitions:
+        df = df.repartition(min_partitions)
     schema = SCHEMAS.get(name)
     return conform(df, schema) if schema is not None else df
 
