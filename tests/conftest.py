@@ -5,16 +5,12 @@ from __future__ import annotations
 import datetime
 import math
 import os
-import sys
 from collections import Counter
-from pathlib import Path
 
 import duckdb
 import pytest
 
-sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
-
-from cartwise.session import build_session  # noqa: E402
+from cartwise.session import build_session
 
 TABLES = ("basket_lines", "customer_profiles", "profile_changes", "upload_lines")
 
