@@ -118,7 +118,7 @@ def date_spine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def product_performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    return products.product_performance(Inputs(spark, data_dir).tx)
+    return products.product_performance(Inputs(spark, data_dir).tx, materialize=True)
 
 
 def top_products(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -198,7 +198,7 @@ def suite_tables(i: Inputs) -> dict[str, DataFrame]:
         "rfm_base": rfm, "sales_daily": cut_lineage(sales.sales_daily(tx)),
         "sales_weekly": cut_lineage(sales.sales_weekly(tx)),
         "customer_segments": cut_lineage(customers.customer_segments(rfm)),
-        "product_performance": cut_lineage(products.product_performance(tx)),
+        "product_performance": cut_lineage(products.product_performance(tx, materialize=True)),
     }
 
 

@@ -2,15 +2,16 @@
 
 * ``read_stream`` reads files landing in a folder as a stream.
 * ``KeyedTable`` is a ``foreachBatch`` sink for update-mode aggregations: it
-  replaces the changed keys in a stored table. Each batch is committed with
-  its batch id; a batch replayed after a restart finds its id committed and
-  is skipped, so every batch lands exactly once.
+  appends the changed keys of each batch under the batch id and commits the
+  id, so a batch replayed after a restart is skipped and every batch lands
+  exactly once; readers take the latest row per key.
 * Filters append to Spark's file sink, which is exactly-once by itself.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cartwise.sources import store
@@ -25,26 +26,43 @@ def read_stream(spark: SparkSession, folder: str, file_glob: str, schema: T.Stru
 
 
 class KeyedTable:
-    """Stored table keyed by ``keys`` (nulls equal), merged batch by batch."""
+    """Stored table keyed by ``keys`` (nulls equal), fed by update-mode batches.
+
+    Each micro-batch holds the new values of the keys it changed. The sink
+    appends them under the batch id and commits that id; writing costs the
+    size of the batch, not of the table. A batch replayed after a restart
+    finds its id committed and is skipped; an uncommitted partial write is
+    overwritten by the replay. The current table is, per key, the row of
+    the latest committed batch.
+    """
 
     def __init__(self, root: str, name: str, keys: list[str]):
-        self.root, self.name, self.keys = root, name, list(keys)
+        self.root, self.name, self.keys = root.rstrip("/"), name, list(keys)
+
+    def _folder(self) -> str:
+        return f"{self.root}/{self.name}"
+
+    def committed(self, spark: SparkSession) -> list[int]:
+        rows = (store.commits(spark, self.root).where(F.col("name") == self.name)
+                .select("note").distinct().collect())
+        return sorted(int(r["note"]) for r in rows)
 
     def current(self, spark: SparkSession) -> DataFrame | None:
-        return store.read_current(spark, self.root, self.name)
+        batches = self.committed(spark)
+        if not batches:
+            return None
+        paths = [f"{self._folder()}/batch={b}" for b in batches]
+        log = spark.read.option("basePath", self._folder()).parquet(*paths)
+        values = [c for c in log.columns if c not in self.keys and c != "batch"]
+        latest = log.groupBy(*self.keys).agg(F.max(F.struct("batch", *values)).alias("_v"))
+        return latest.select(*self.keys, *[F.col(f"_v.{c}").alias(c) for c in values])
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        found = store.latest(spark, self.root, self.name)
-        if found is not None and found[2] is not None and int(found[2]) >= batch_id:
+        if batch_id in self.committed(spark):
             return
-        if found is None:
-            merged = batch
-        else:
-            old = spark.read.parquet(store.data_path(self.root, self.name, found[0]))
-            cond = [old[k].eqNullSafe(batch[k]) for k in self.keys]
-            merged = old.join(batch, cond, "left_anti").unionByName(batch.select(*old.columns))
-        store.publish(merged, self.root, self.name, note=str(batch_id))
+        batch.write.mode("overwrite").parquet(f"{self._folder()}/batch={batch_id}")
+        store.commit(spark, self.root, self.name, f"batch={batch_id}", None, note=str(batch_id))
 
 
 def run_update(df: DataFrame, sink: KeyedTable, checkpoint: str) -> None:
