@@ -11,6 +11,7 @@ order, so applying a batch twice also changes nothing.
 from __future__ import annotations
 
 import hashlib
+from pathlib import Path
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,9 +24,22 @@ from cartwise.operators.sales import daily_base, finish_daily, new_customers_by_
 from cartwise.sources import store
 
 
+def _code_tag() -> str:
+    """Hash of the code that shapes stored state and stream checkpoints, so a
+    changed job never resumes from state written by an older version."""
+    import cartwise
+    base = Path(cartwise.__file__).parent
+    digest = hashlib.sha1()
+    for rel in ("streaming/basket_streams.py", "streaming/sinks.py", "operators/incremental.py",
+                "operators/profiles.py", "plans/incremental.py", "sources/store.py"):
+        digest.update((base / rel).read_bytes())
+    return digest.hexdigest()[:8]
+
+
 def slug(path: str) -> str:
-    """Short stable name for a data folder, so state of different inputs never mixes."""
-    return hashlib.sha1(path.rstrip("/").encode()).hexdigest()[:12]
+    """Short stable name for a data folder and code version, so state of
+    different inputs or versions never mixes."""
+    return hashlib.sha1(path.rstrip("/").encode()).hexdigest()[:12] + "-" + _code_tag()
 
 
 def arrival_batches(raw: DataFrame, time_col: str, period: str = "month") -> list[str]:

@@ -33,9 +33,24 @@ def _keys_present() -> Column:
     return F.col("customer_id").isNotNull() & F.col("product_id").isNotNull() & F.col("basket_date").isNotNull()
 
 
+MICROS_PER_DAY = 86_400_000_000
+MICROS_PER_HOUR = 3_600_000_000
+
+
+def utc_midnight_micros(basket_date: Column) -> Column:
+    """00:00 UTC of a date as microseconds since the epoch, whatever the
+    session time zone."""
+    return F.unix_date(basket_date).cast("long") * F.lit(MICROS_PER_DAY)
+
+
 def is_late(received_at: Column, basket_date: Column, days: int = LATE_AFTER_DAYS) -> Column:
     """Received at or after 00:00 UTC of the purchase day plus ``days``."""
-    return received_at >= F.timestamp_add("DAY", F.lit(days), basket_date.cast("timestamp"))
+    return F.unix_micros(received_at) >= utc_midnight_micros(basket_date) + F.lit(days * MICROS_PER_DAY)
+
+
+def utc_hour(ts: Column) -> Column:
+    """Start of the UTC hour holding ``ts``."""
+    return F.timestamp_micros(F.floor(F.unix_micros(ts) / F.lit(MICROS_PER_HOUR)) * F.lit(MICROS_PER_HOUR))
 
 
 def _ck(root: str, name: str) -> str:
@@ -78,10 +93,9 @@ def stream_clean_baskets(lines: DataFrame, root: str) -> DataFrame:
 def stream_late_arrivals(lines: DataFrame, root: str) -> DataFrame:
     """Append lines arriving a week or more after their purchase day."""
     spark = lines.sparkSession
-    start = F.col("basket_date").cast("timestamp")
     late = lines.where(_keys_present() & is_late(F.col("received_at"), F.col("basket_date"))).select(
         "customer_id", "product_id", "basket_date", "basket_count", "received_at", "batch_file",
-        F.floor((F.unix_micros("received_at") - F.unix_micros(start)) / F.lit(86400 * 1000000)).cast("long")
+        F.floor((F.unix_micros("received_at") - utc_midnight_micros(F.col("basket_date"))) / F.lit(MICROS_PER_DAY)).cast("long")
         .alias("lateness_days"))
     path = f"{root}/late_rows"
     run_append(late, path, _ck(root, "late_rows"))
@@ -191,7 +205,7 @@ def stream_quality_counts(lines: DataFrame, root: str, cutoff: datetime.date = C
 def stream_arrivals_hourly(lines: DataFrame, root: str) -> DataFrame:
     """Rows, delivery files and buyers received per UTC hour, and late rows."""
     spark = lines.sparkSession
-    rows = lines.withColumn("window_start", F.date_trunc("hour", F.col("received_at")))
+    rows = lines.withColumn("window_start", utc_hour(F.col("received_at")))
     zeros = ["rows", "files", "buyers", "late_rows"]
     base = rows.select("window_start", F.lit(1).cast("long").alias("rows"), F.lit(None).cast("long").alias("files"),
                        F.lit(None).cast("long").alias("buyers"),

@@ -1,6 +1,6 @@
 -- On-time daily totals and late-row counts.
 WITH rows_ AS (
-    SELECT *, received_at >= CAST(basket_date AS TIMESTAMPTZ) + INTERVAL 7 DAY AS late,
+    SELECT *, timezone('UTC', received_at) >= CAST(basket_date AS TIMESTAMP) + INTERVAL 7 DAY AS late,
            md5(CAST(customer_id AS VARCHAR) || '-' || CAST(product_id AS VARCHAR) || '-' || strftime(basket_date, '%Y-%m-%d')) AS basket_id
     FROM basket_lines WHERE customer_id IS NOT NULL AND product_id IS NOT NULL AND basket_date IS NOT NULL
 )
