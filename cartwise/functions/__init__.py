@@ -4,11 +4,10 @@ from cartwise.functions.columns import (
     CUTOFF_DATE,
     day_name,
     line_key,
-    most_frequent,
     rnd,
     sunday_week,
     utrim,
     week_start,
 )
 
-__all__ = ["CUTOFF_DATE", "day_name", "line_key", "most_frequent", "rnd", "sunday_week", "utrim", "week_start"]
+__all__ = ["CUTOFF_DATE", "day_name", "line_key", "rnd", "sunday_week", "utrim", "week_start"]

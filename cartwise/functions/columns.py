@@ -59,9 +59,3 @@ def line_key(customer_id: Column, product_id: Column, basket_date: Column) -> Co
     parts = [F.coalesce(c.cast("string"), F.lit(NULL_KEY_PART))
              for c in (customer_id, product_id, basket_date)]
     return F.md5(F.concat_ws("-", *parts))
-
-
-def most_frequent(col_name: str) -> Column:
-    """Commonest value by row count, null counting as a value; ties go to the
-    least value with null first (``mode`` over a struct keeps nulls)."""
-    return F.mode(F.struct(F.col(col_name).alias("v")), True).getField("v")
