@@ -16,7 +16,7 @@ CUTOFF_DATE = datetime.date(2019, 6, 19)
 
 # Stand-in for a null part of the line key, so that a null never merges two
 # different keys.
-NULL_KEY_PART = "_dbt_utils_surrogate_key_null_"
+NULL_KEY_PART = "_null_key_part_"
 
 # Leading or trailing Unicode white space (tabs, line breaks, no-break and em
 # spaces included). Java's (?U) flag makes \s follow the Unicode definition.
