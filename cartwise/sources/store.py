@@ -27,8 +27,9 @@ COMMIT_SCHEMA = T.StructType([
 ])
 
 
-def _commit_log(root: str) -> str:
-    return f"{root.rstrip('/')}/_commits"
+def _commit_log(root: str, name: str) -> str:
+    """Commit records of one table: a lookup reads only that table's records."""
+    return f"{root.rstrip('/')}/_commits/{name}"
 
 
 def new_version() -> str:
@@ -44,19 +45,19 @@ def commit(spark: SparkSession, root: str, name: str, version: str, rows: int |
            note: str | None = None) -> None:
     record = spark.createDataFrame(
         [(name, version, datetime.datetime.now(datetime.timezone.utc), rows, note)], COMMIT_SCHEMA)
-    record.coalesce(1).write.mode("append").parquet(_commit_log(root))
+    record.coalesce(1).write.mode("append").parquet(_commit_log(root, name))
 
 
-def commits(spark: SparkSession, root: str) -> DataFrame:
+def commits(spark: SparkSession, root: str, name: str) -> DataFrame:
     try:
-        return spark.read.schema(COMMIT_SCHEMA).parquet(_commit_log(root))
+        return spark.read.schema(COMMIT_SCHEMA).parquet(_commit_log(root, name))
     except AnalysisException:
         return spark.createDataFrame([], COMMIT_SCHEMA)
 
 
 def latest(spark: SparkSession, root: str, name: str) -> tuple[str, int | None, str | None] | None:
     """(version, rows, note) of the current commit of ``name``, or None."""
-    rows = (commits(spark, root).where(F.col("name") == name)
+    rows = (commits(spark, root, name)
             .orderBy(F.col("committed_at").desc(), F.col("version").desc()).limit(1).collect())
     if not rows:
         return None

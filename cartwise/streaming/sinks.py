@@ -43,8 +43,7 @@ class KeyedTable:
         return f"{self.root}/{self.name}"
 
     def committed(self, spark: SparkSession) -> list[int]:
-        rows = (store.commits(spark, self.root).where(F.col("name") == self.name)
-                .select("note").distinct().collect())
+        rows = store.commits(spark, self.root, self.name).select("note").distinct().collect()
         return sorted(int(r["note"]) for r in rows)
 
     def current(self, spark: SparkSession) -> DataFrame | None:
