@@ -24,32 +24,41 @@ RECOMMENDED_CONF = {
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
                   checkpoint_dir: str | None = None, app_name: str = "cartwise",
                   extra: dict | None = None) -> SparkSession:
+    """Create (or reuse) a session with the recommended settings.
+
+    ``checkpoint_dir`` names the shared folder for checkpoints and stored
+    state; it only applies to a new session, since a running one cannot
+    change it, and a folder already named by the cluster's defaults wins.
+    """
     builder = SparkSession.builder.master(master).appName(app_name)
     conf = dict(RECOMMENDED_CONF)
     conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
+    if checkpoint_dir and "spark.checkpoint.dir" not in _cluster_defaults():
+        builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
-    if checkpoint_dir and not spark.conf.get("spark.checkpoint.dir", None):
-        spark.conf.set("spark.checkpoint.dir", checkpoint_dir)
-        spark.sparkContext.setCheckpointDir(checkpoint_dir)
     return spark
 
 
+def _cluster_defaults() -> dict:
+    from pyspark import SparkConf
+    return dict(SparkConf().getAll())
+
+
 def work_dir(spark: SparkSession, *parts: str) -> str:
     """Folder for stored tables, stream checkpoints and lineage cuts.
 
     It lives under the shared folder the cluster names in
-    ``spark.checkpoint.dir``. When that is unset (a local run), a folder is
-    chosen under ``spark.sql.warehouse.dir`` and recorded as the checkpoint
-    folder so later calls agree.
+    ``spark.checkpoint.dir``. When that is unset (a local run), a folder
+    under ``spark.sql.warehouse.dir`` is used instead. The setting itself is
+    only read, never changed.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_cartwise_work"
-        spark.conf.set("spark.checkpoint.dir", root)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root.rstrip("/") + "/_rdd_checkpoints")
     return "/".join([root.rstrip("/"), *[p.strip("/") for p in parts]])
