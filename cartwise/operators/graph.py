@@ -23,32 +23,30 @@ def undirected(edges: DataFrame, a: str = "product_a", b: str = "product_b", wei
     return fwd.unionByName(back)
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def connected_components(edges: DataFrame, a: str = "product_a", b: str = "product_b") -> DataFrame:
     """(node, component) with component = the least node id reachable.
 
-    Each round takes the least label among a node and its neighbours, then
-    jumps pointers (label of the label), which halves long chains, so the
-    number of rounds grows with the logarithm of the longest path rather
-    than the path itself. Rounds continue until no label changes.
+    In each round a node offers the least label among its neighbours to
+    itself and to the node that its own label names, and then labels jump to
+    the label of their label. Whole trees move at once, so even a long chain
+    with unfavourable ids is done in a few dozen rounds. Rounds go on until no
+    label changes.
     """
-    arcs = cut_lineage(undirected(edges).distinct())
-    labels = cut_lineage(arcs.groupBy(F.col("src").alias("node")).agg(
-        F.least(F.min("dst"), F.first("src")).alias("label")))
-    for _ in range(max_rounds):
-        spread = arcs.join(labels.select(F.col("node").alias("dst"), F.col("label").alias("nl")), "dst").groupBy(
-            F.col("src").alias("node")).agg(F.min("nl").alias("nl"))
-        hooked = labels.join(spread, "node", "left").select(
-            "node", F.least("label", F.coalesce("nl", "label")).alias("label"))
-        jumped = hooked.alias("h").join(hooked.select(F.col("node").alias("_n"), F.col("label").alias("_ll")),
-                                        F.col("h.label") == F.col("_n"), "left").select(
-            "node", F.least(F.col("label"), F.coalesce("_ll", "label")).alias("label"))
-        jumped = cut_lineage(jumped)
-        changed = jumped.join(labels.select("node", F.col("label").alias("_old")), "node").where(
-            F.col("label") != F.col("_old")).limit(1).count()
-        labels = jumped
-        if changed == 0:
-            break
-    return labels.select(F.col("node"), F.col("label").alias("component"))
+    arcs = cut_lineage(undirected(edges, a, b).distinct())
+    labels = cut_lineage(arcs.groupBy(F.col("src").alias("node")).agg(F.least(F.min("dst"), F.first("src")).alias("label")))
+    while True:
+        near = arcs.join(labels.select(F.col("node").alias("dst"), F.col("label").alias("near")), "dst").groupBy(
+            F.col("src").alias("node")).agg(F.min("near").alias("near"))
+        offers = labels.join(near, "node").select("node", "label", F.least("label", "near").alias("near"))
+        hooked = offers.select(F.inline(F.array(
+            F.struct(F.col("node"), F.col("near").alias("label"), F.col("label").alias("old")),
+            F.struct(F.col("label").alias("node"), F.col("near").alias("label"), F.lit(None).cast("long").alias("old")))))
+        hooked = hooked.groupBy("node").agg(F.min("label").alias("label"), F.max("old").alias("old"))
+        above = hooked.select(F.col("node").alias("label"), F.col("label").alias("above"))
+        jumped = cut_lineage(hooked.join(above, "label").select("node", F.least("label", "above").alias("label"), "old"))
+        labels = jumped.select("node", "label")
+        if jumped.where("label <> old").isEmpty():
+            return labels.withColumnRenamed("label", "component")
 
 
 def product_communities(affinity: DataFrame, min_lift: float = 1.5) -> DataFrame:
@@ -62,13 +60,13 @@ def product_communities(affinity: DataFrame, min_lift: float = 1.5) -> DataFrame
         "component_size")
 
 
-def weighted_pagerank(edges: DataFrame, weight: str, damping: float = 0.85, tol: float = 1e-12,
-                      max_rounds: int = 500, check_every: int = 5) -> DataFrame:
+def weighted_pagerank(edges: DataFrame, weight: str, damping: float = 0.85, tol: float = 1e-6,
+                      rounds_at_once: int = 5) -> DataFrame:
     """(node, score) solving r(q) = (1 - d) / N + d * sum_p r(p) w(p,q) / W(p).
 
-    Power iteration; every ``check_every`` rounds the values are
-    checkpointed and the largest change is measured, stopping below ``tol``.
-    Every node has an edge, so no rank leaks from dangling nodes.
+    Power iteration, stored after every few rounds, until no score has changed
+    by more than ``tol`` of itself since the last stored ones. Every node has an
+    edge, so no rank leaks from dangling nodes.
     """
     arcs = undirected(edges, weight=weight)
     out_weight = arcs.groupBy("src").agg(F.sum("w").alias("_W"))
@@ -78,23 +76,21 @@ def weighted_pagerank(edges: DataFrame, weight: str, damping: float = 0.85, tol:
     n = nodes.count()
     if n == 0:
         return nodes.select("node", F.lit(0.0).alias("score"))
-    ranks = cut_lineage(nodes.select("node", F.lit(1.0 / n).alias("score")))
     teleport = (1.0 - damping) / n
-    for round_no in range(1, max_rounds + 1):
-        flow = transitions.join(ranks.select(F.col("node").alias("src"), "score"), "src").groupBy(
-            F.col("dst").alias("node")).agg(F.sum(F.col("score") * F.col("p")).alias("_in"))
-        new = nodes.join(flow, "node", "left").select(
-            "node", (F.lit(teleport) + F.lit(damping) * F.coalesce("_in", F.lit(0.0))).alias("score"))
-        if round_no % check_every == 0:
-            new = cut_lineage(new)
-            delta = new.join(ranks.select("node", F.col("score").alias("_old")), "node").agg(
-                F.max(F.abs(F.col("score") - F.col("_old"))).alias("d")).collect()[0]["d"]
-            ranks = new
-            if delta is not None and delta < tol:
-                break
-        else:
-            ranks = new
-    return ranks
+    stored = cut_lineage(nodes.select("node", F.lit(1.0 / n).alias("score")))
+    while True:
+        ranks = stored
+        for _ in range(rounds_at_once):
+            # Every node has an arc, so every node receives a score.
+            ranks = transitions.join(ranks.select(F.col("node").alias("src"), "score"), "src").groupBy(
+                F.col("dst").alias("node")).agg(
+                (F.lit(teleport) + F.lit(damping) * F.sum(F.col("score") * F.col("p"))).alias("score"))
+        ranks = cut_lineage(ranks)
+        changed = ranks.join(stored.withColumnRenamed("score", "old"), "node").where(
+            F.abs(F.col("score") - F.col("old")) > F.col("score") * tol)
+        stored = ranks
+        if changed.isEmpty():
+            return stored
 
 
 def product_pagerank(affinity: DataFrame) -> DataFrame:
