@@ -24,8 +24,8 @@ from pyspark.sql.window import Window
 from cartwise.llm.common import stored
 
 TREES = 4
-BLOCK = 1024  # vectors that first meet, on average
-LARGEST_BLOCK = 4096
+BLOCK = 4096  # vectors that first meet, on average
+LARGEST_BLOCK = 8192
 
 
 def usable_vectors(vectors: DataFrame) -> DataFrame:
@@ -55,13 +55,6 @@ def _edges(node: np.ndarray, other: np.ndarray, score: np.ndarray) -> pa.RecordB
     return pa.RecordBatch.from_arrays([pa.array(node), pa.array(other), pa.array(score)], ["node", "other", "score"])
 
 
-def _best(edges: DataFrame, degree: int) -> DataFrame:
-    """The best ``degree`` different neighbours of each node."""
-    place = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("score"), "other"))
-    return edges.groupBy("node", "other").agg(F.max("score").alias("score")).withColumn("place", place).where(
-        F.col("place") <= degree)
-
-
 def _first_lists(nodes: DataFrame, count: int, size: int, degree: int, seed: int) -> DataFrame:
     """Neighbours among the vectors on the same side of random planes."""
     planes = np.random.default_rng(seed).normal(size=(TREES, max(0, round(math.log2(max(count / BLOCK, 1)))), size))
@@ -86,14 +79,20 @@ def _first_lists(nodes: DataFrame, count: int, size: int, degree: int, seed: int
             .groupBy("block", "share").applyInArrow(compare, EDGES))
 
 
-def _meet(graph: DataFrame, nodes: DataFrame, degree: int, seed: int) -> DataFrame:
-    """Let the neighbours of each node meet, with some of the nodes that list it.
-    Return edges that are better than the worst in the list of their node."""
-    back = graph.select(F.col("other").alias("hub"), F.col("node").alias("member")).withColumn(
-        "turn", F.row_number().over(Window.partitionBy("hub").orderBy(F.xxhash64("member", F.lit(seed)))))
-    members = (graph.select(F.col("node").alias("hub"), F.col("other").alias("member"))
-               .union(back.where(F.col("turn") <= degree // 2).select("hub", "member"))
-               .union(nodes.select("node", "node")).distinct())
+def _best_back(graph: DataFrame, most: int) -> DataFrame:
+    """The edges of ``graph`` turned round, the best ``most`` for each node."""
+    place = F.row_number().over(Window.partitionBy("other").orderBy(F.desc("score"), "node"))
+    return graph.withColumn("place", place).where(F.col("place") <= most).select(
+        F.col("other").alias("node"), F.col("node").alias("other"), "new")
+
+
+def _meet(graph: DataFrame, nodes: DataFrame, degree: int) -> DataFrame:
+    """Let the neighbours of each node meet, with some of the nodes that list it,
+    unless both were there before. Return edges that are better than the worst
+    in the list of their node."""
+    members = (graph.select("node", "other", "new").union(_best_back(graph, degree // 2))
+               .groupBy(F.col("node").alias("hub"), F.col("other").alias("member")).agg(F.max("new").alias("new")))
+    members = members.join(members.where("new").select("hub").distinct(), "hub", "left_semi")
     worst = graph.groupBy("node").agg(F.min("score").alias("worst"), F.count("*").alias("n"))
     known = nodes.join(worst, "node", "left").select(
         F.col("node").alias("member"), F.col("vector").cast("array<float>").alias("vector"),
@@ -103,46 +102,47 @@ def _meet(graph: DataFrame, nodes: DataFrame, degree: int, seed: int) -> DataFra
         for batch in batches:
             lists = batch.column("members")
             inside = lists.flatten()
-            ids = inside.field("member").to_numpy()
+            ids, new = inside.field("member").to_numpy(), inside.field("new").to_numpy(zero_copy_only=False)
             vectors, limits = _matrix(inside.field("vector")), inside.field("worst").to_numpy()
             ends = np.cumsum(lists.value_lengths().to_numpy())
             found = []
             for start, end in zip([0, *ends[:-1]], ends):
-                own, scores = ids[start:end], vectors[start:end] @ vectors[start:end].T
-                np.fill_diagonal(scores, -np.inf)
-                a, b = np.nonzero(scores > limits[start:end, None] + 1e-6)
+                own, fresh, scores = ids[start:end], new[start:end], vectors[start:end] @ vectors[start:end].T
+                better = (scores > limits[start:end, None] + 1e-6) & (fresh[:, None] | fresh)
+                np.fill_diagonal(better, False)
+                a, b = np.nonzero(better)
                 found.append((own[a], own[b], scores[a, b].astype(np.float64)))
             yield _edges(*(np.concatenate(x) for x in zip(*found)))
 
-    # A list holds at most degree * 3 / 2 + 1 members.
+    # A list holds at most degree * 3 / 2 members.
     return members.join(known, "member").groupBy("hub").agg(
-        F.collect_list(F.struct("member", "vector", "worst")).alias("members")).select("members").mapInArrow(compare, EDGES)
+        F.collect_list(F.struct("member", "new", "vector", "worst")).alias("members")).select("members").mapInArrow(
+        compare, EDGES)
 
 
-def build_graph(nodes: DataFrame, degree: int = 24, changes: float = 0.02, seed: int = 0) -> DataFrame:
+def build_graph(nodes: DataFrame, degree: int = 24, changes: float = 0.05, seed: int = 0) -> DataFrame:
     """node, other and score: the neighbour lists of ``nodes`` (node, vector).
     Rounds go on until fewer than the share ``changes`` of all edges is new."""
     count = nodes.count()
     if count < 2:
-        return nodes.sparkSession.createDataFrame([], EDGES)
+        return nodes.sparkSession.createDataFrame([], EDGES + ", new boolean")
     size = nodes.select(F.size("vector")).first()[0]
-    graph = stored(_best(_first_lists(nodes, count, size, degree, seed), degree).drop("place"), "neighbours")
+    edges = _first_lists(nodes, count, size, degree, seed).withColumn("new", F.lit(True))
+    place = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("score"), "other"))
     while True:
-        seed += 1
-        better = _meet(graph, nodes, degree, seed).withColumn("new", F.lit(True))
-        merged = better.unionByName(graph.withColumn("new", F.lit(False))).groupBy("node", "other").agg(
-            F.max("score").alias("score"), F.min("new").alias("new"))
-        place = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("score"), "other"))
-        found = stored(merged.withColumn("place", place).where(F.col("place") <= degree).drop("place"), "neighbours")
-        graph = found.drop("new")
-        if found.where("new").count() <= changes * count * degree:
+        merged = edges.groupBy("node", "other").agg(F.max("score").alias("score"), F.min("new").alias("new"))
+        graph = stored(merged.withColumn("place", place).where(F.col("place") <= degree).drop("place"), "neighbours")
+        if graph.where("new").count() <= changes * count * degree:
             return graph
+        edges = _meet(graph, nodes, degree).withColumn("new", F.lit(True)).unionByName(graph.withColumn("new", F.lit(False)))
 
 
-def search(queries: DataFrame, nodes: DataFrame, graph: DataFrame, width: int) -> DataFrame:
+def search(queries: DataFrame, nodes: DataFrame, graph: DataFrame, width: int, back: int = 64) -> DataFrame:
     """query_id, node and score: up to ``width`` nearest nodes found for each
     query (query_id, start, vector), where start is the node to begin at."""
-    lists = graph.groupBy("node").agg(F.collect_list("other").alias("others"))  # at most a degree long
+    # Edges lead both ways, as few lists name an outlying vector. A list holds a bounded number of nodes.
+    lists = stored(graph.select("node", "other").union(_best_back(graph, back).select("node", "other")).groupBy("node").agg(
+        F.collect_set("other").alias("others")), "lists")
     queries = stored(queries, "queries")
 
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -165,7 +165,7 @@ def search(queries: DataFrame, nodes: DataFrame, graph: DataFrame, width: int) -
     return found.drop("seen")
 
 
-def nearest_neighbours(vectors: DataFrame, queries: DataFrame, count: int, degree: int = 32,
+def nearest_neighbours(vectors: DataFrame, queries: DataFrame, count: int, degree: int = 24,
                        width: int | None = None) -> DataFrame:
     """Return query_id, rank (from 1), vec_id and score of the ``count`` nearest
     of ``vectors`` (vec_id, embedding) for each of ``queries``, which are some of
@@ -184,7 +184,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, count: int, degre
     graph = build_graph(nodes, degree)
     asked = usable_vectors(queries).distinct().join(nodes, "vector").select(
         F.col("vec_id").alias("query_id"), F.col("node").alias("start"), "vector")
-    found = search(asked, nodes, graph, width or 5 * count)
+    found = search(asked, nodes, graph, width or 3 * count)
     members = kept.join(nodes, "vector").select("node", "vec_id")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return (found.join(members, "node").where("vec_id <> query_id").withColumn("rank", rank)
