@@ -6,11 +6,12 @@ bounds how much of any document can lie in one of its members:
 
 1. Every set is a group of its own. A document is dropped unless enough of its
    tokens occur in other groups at all. Few documents remain.
-2. Those with the same smallest token hash are compared with one of them, and
-   linked documents form larger groups of similar documents.
+2. They are sorted by their smallest token hashes, which brings similar ones
+   together, and compared with neighbours that links do not reach yet. Linked
+   documents form larger groups.
 3. A document stays only if enough of its tokens occur in other groups. For
-   these the overlap with each single group is bounded, and only groups that
-   qualify are opened and their members compared.
+   these the overlap with each single group is bounded by their rarest tokens, and
+   only groups that qualify are opened and their members compared, in blocks.
 
 Counting is linear in the number of tokens: no pairs are built for a token,
 however many documents hold it. Equal sets are compared once.
@@ -18,6 +19,7 @@ however many documents hold it. Equal sets are compared once.
 
 from __future__ import annotations
 
+from collections import deque
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,14 +27,17 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from cartwise.llm.common import stored, text_or_empty
 from cartwise.operators.graph import connected_components
 
 MIX = np.uint64(0x9E3779B97F4A7C15)  # an odd number with well spread bits
 KEYS = 3  # smallest hashes under different mixes, by which similar documents meet
+BEFORE = 64  # neighbours in that order that a document may be compared with
 RANGE = 4_000_000  # tokens counted in one task
 SETS = "node long, size long, keys array<long>, tokens binary"
+BLOCK = 256  # sets of a large family that are compared with as many others in one task
 BLOBS = "part long, docs binary, sets binary, counts binary, tokens binary"
 
 
@@ -135,60 +140,111 @@ def shared_tokens(dealt: DataFrame) -> DataFrame:
         F.sum("shared").alias("shared"))
 
 
-def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Those of ``pairs`` (a, b) whose sets are similar enough."""
+def _similar(x: np.ndarray, y: np.ndarray, percent: int) -> bool:
+    if 100 * min(len(x), len(y)) < percent * max(len(x), len(y)):
+        return False
+    both = np.sort(np.concatenate([x, y]), kind="stable")
+    common = int((both[1:] == both[:-1]).sum())
+    return 100 * common >= percent * (len(both) - common)
+
+
+def _pairs(links: list[tuple[int, int]]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array([x[n] for x in links], pa.int64()) for n in (0, 1)], ["a", "b"])
+
+
+class _Groups:
+    """Which nodes links have joined so far in one task."""
+
+    def __init__(self):
+        self.above: dict[int, int] = {}
+
+    def top(self, node: int) -> int:
+        while node in self.above:
+            node = self.above[node]
+        return node
+
+    def join(self, one: int, other: int) -> None:
+        one, other = self.top(one), self.top(other)
+        if one != other:
+            self.above[max(one, other)] = min(one, other)
+
+
+def _link_neighbours(sets: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) between sets that stand close when sorted by their keys."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        recent: deque[tuple] = deque(maxlen=BEFORE)
+        groups = _Groups()
         for batch in batches:
-            keep = []
-            for one, other in zip(batch.column("of_a"), batch.column("of_b")):
-                x, y = (np.frombuffer(z.as_buffer(), np.uint64) for z in (one, other))
-                both = np.sort(np.concatenate([x, y]), kind="stable")
-                common = int((both[1:] == both[:-1]).sum())
-                keep.append(100 * common >= percent * (len(both) - common))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
-
-    tokens = sets.select("node", "size", "tokens")
-    one = tokens.toDF("a", "size_a", "of_a")
-    other = tokens.toDF("b", "size_b", "of_b")
-    alike = (100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b"))
-    return pairs.join(one, "a").join(other, "b").where(alike).select("a", "b", "of_a", "of_b").mapInArrow(
-        compare, "a long, b long")
-
-
-def _open_groups(sets: DataFrame, group_of: DataFrame, left: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) of remaining sets in different groups that may be similar.
-
-    A set can only be similar to a member of a group that holds one of its rarest
-    tokens, and in which ``percent`` of all its tokens occur.
+            links = []
+            for at, (key, node) in enumerate(zip(batch.column("key").to_pylist(), batch.column("node").to_pylist())):
+                tokens = np.frombuffer(batch.column("tokens")[at].as_py(), np.uint64)
+                for other_key, other, other_tokens in reversed(recent):
+                    if other_key != key:
+                        break
+                    if groups.top(node) != groups.top(other) and _similar(tokens, other_tokens, percent):
+                        links.append((other, node))
+                        groups.join(node, other)
+                recent.append((key, node, tokens))
+            yield _pairs(links)
+
+    orders = F.array(*[F.struct(*[F.col("keys")[(n + m) % KEYS].alias(name) for m, name in enumerate(("key", "next", "last"))])
+                       for n in range(KEYS)])
+    order = ["key", "next", "last", "size", "node"]
+    return (sets.select("node", "size", "tokens", F.inline(orders)).repartitionByRange(*order)
+            .sortWithinPartitions(*order).select("key", "node", "tokens").mapInArrow(compare, "a long, b long").distinct())
+
+
+def _open_groups(members: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) between ``members`` (node, size, tokens, group) of different
+    groups.
+
+    A group in which none of a set's rarest tokens occurs holds less than
+    ``percent`` of the set's tokens and stays closed. Sets that rare tokens join
+    form a family; only its members are compared, and never two of one group.
     """
-    least = F.ceil(F.col("size") * percent / 100)
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(len(batch)):
                 tokens = np.frombuffer(batch.column("tokens")[at].as_buffer(), np.int64)
                 yield pa.RecordBatch.from_arrays(
-                    [*(pa.repeat(batch.column(name)[at], len(tokens)) for name in ("node", "size", "group")),
-                     pa.array(tokens)], ["node", "size", "group", "token"])
-
-    members = sets.join(left, "node").join(group_of, "node")
-    held = stored(members.select("node", "size", "group", "tokens").distinct().mapInArrow(
-        unpack, "node long, size long, group long, token long"), "remaining-tokens")
-    matrix = held.select("token", F.col("group").alias("other")).distinct()
-    frequency = held.groupBy("token").agg(F.count("*").alias("n"))
-    rarest = held.join(frequency, "token").groupBy("node", "size", "group").agg(
-        F.slice(F.sort_array(F.collect_list(F.struct("n", "token"))), F.lit(1),
-                (F.first("size") - F.first(least) + 1).cast("int")).alias("rare")).select(
-        "node", "group", F.explode("rare.token").alias("token"))
-    near = rarest.join(rarest.select("token", F.col("group").alias("other")).distinct(), "token").where(
-        F.col("group") != F.col("other")).select("node", "other").distinct()
-    qualified = (near.join(held.select("node", "size", "token"), "node").join(matrix, ["token", "other"])
-                 .groupBy("node", "size", "other").count().where(F.col("count") >= least))
-    inside = held.select(F.col("node").alias("b"), F.col("group").alias("other"), F.col("size").alias("size_b")).distinct()
-    return qualified.join(inside, "other").where(
-        100 * F.least("size", "size_b") >= percent * F.greatest("size", "size_b")).select(
-        F.least("node", "b").alias("a"), F.greatest("node", "b").alias("b")).distinct()
+                    [*(pa.repeat(batch.column(name)[at], len(tokens)) for name in ("node", "size")), pa.array(tokens)],
+                    ["node", "size", "token"])
+
+    held = stored(members.select("node", "size", "tokens").mapInArrow(unpack, "node long, size long, token long"), "held")
+    frequency = held.groupBy("token").agg(F.count("*").alias("n"), F.min("node").alias("a")).where("n > 1")
+    # Tokens that only one set holds come first and match nothing.
+    alone = F.col("size") - F.count("*").over(Window.partitionBy("node"))
+    rare = (held.join(frequency, "token").withColumn("alone", alone)
+            .withColumn("place", F.row_number().over(Window.partitionBy("node").orderBy("n", "token")))
+            .where(F.col("alone") + F.col("place") <= F.col("size") - F.ceil(F.col("size") * percent / 100) + 1))
+    families = stored(connected_components(rare.where("a <> node").select("a", F.col("node").alias("b")).distinct(), "a", "b")
+                      .withColumnRenamed("component", "family"), "families")
+    shares = families.groupBy("family").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("shares"))
+    placed = families.join(shares, "family").withColumn("own", F.pmod(F.xxhash64("node"), "shares").cast("int"))
+    met = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("shares") - 1))).select(
+        "node", "own", F.struct("family", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")).alias("key"))
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        key, met_here = None, []
+        for batch in batches:
+            links = []
+            columns = [batch.column(name).to_pylist() for name in ("key", "own", "node", "group", "tokens")]
+            for here, own, node, group, tokens in zip(*columns):
+                if here != key:
+                    key, met_here, groups = here, [], _Groups()
+                tokens = np.frombuffer(tokens, np.uint64)
+                for other_own, other, other_group, other_tokens in met_here:
+                    if (own != other_own or here["i"] == here["j"]) and groups.top(group) != groups.top(other_group) \
+                            and _similar(tokens, other_tokens, percent):
+                        links.append((other, node))
+                        groups.join(group, other_group)
+                met_here.append((own, node, group, tokens))
+            yield _pairs(links)
+
+    return (met.join(members, "node").select("key", "own", "node", "group", "tokens").repartition("key")
+            .sortWithinPartitions("key", "node").mapInArrow(compare, "a long, b long").distinct())
 
 
 def group_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 75) -> DataFrame:
@@ -217,10 +273,7 @@ def group_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 75) ->
     chosen = stored(chosen.select("doc_id"), "chosen")
     sets = stored(collect_sets(texts.join(chosen, "doc_id", "left_semi"), words), "near-sets")
 
-    keyed = sets.select("node", F.posexplode("keys"))
-    first = keyed.groupBy("pos", "col").agg(F.min("node").alias("a"))
-    pairs = keyed.join(first, ["pos", "col"]).where("a <> node").select("a", F.col("node").alias("b")).distinct()
-    links = stored(_links(pairs, sets, percent), "links")
+    links = stored(_link_neighbours(sets, percent), "links")
 
     groups = connected_components(links, "a", "b").withColumnRenamed("component", "group")
     group_of = stored(sets.select("node").distinct().join(groups, "node", "left").select(
@@ -234,9 +287,10 @@ def group_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 75) ->
                                [np.frombuffer(x.as_buffer(), np.uint64) for x in batch.column("tokens")], near_parts)
 
     outside = shared_tokens(sets.join(group_of, "node").select("node", "group", "tokens").mapInArrow(deal_again, BLOBS))
-    left = stored(sets.join(outside.withColumnRenamed("doc_id", "node"), "node").where(
-        100 * F.col("shared") >= percent * F.col("size")).select("node").distinct(), "remaining")
-    more = stored(_links(_open_groups(sets, group_of, left, percent), sets, percent), "more-links")
+    left = sets.join(outside.withColumnRenamed("doc_id", "node"), "node").where(
+        100 * F.col("shared") >= percent * F.col("size")).join(group_of, "node")
+    left = stored(left.select("node", "size", "tokens", "group").dropDuplicates(["node"]), "remaining")
+    more = stored(_open_groups(left, percent), "more-links")
 
     if not more.isEmpty():
         groups = connected_components(links.unionByName(more), "a", "b").withColumnRenamed("component", "group")
