@@ -22,8 +22,10 @@ from cartwise.llm.common import stored
 
 def ring(spark: SparkSession, shards: int, points: int) -> list[tuple[int, int]]:
     """(position, shard) of all points in ring order."""
+    # Points depend on their shard alone, so another shard leaves those of the others in place.
+    shard = F.floor(F.col("id") / points)
     rows = spark.range(shards * points).select(
-        F.xxhash64(F.lit("point"), "id").alias("at"), (F.col("id") % shards).alias("shard")).collect()
+        F.xxhash64(F.lit("point"), shard, F.col("id") % points).alias("at"), shard.alias("shard")).collect()
     return sorted((row["at"], row["shard"]) for row in rows)
 
 
