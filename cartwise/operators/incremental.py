@@ -35,16 +35,15 @@ def merge_latest(table: DataFrame, batch: DataFrame) -> DataFrame:
 
 
 def first_purchases(lines: DataFrame) -> DataFrame:
-    """Per customer: earliest basket date and the rows on it. Mergeable: the
-    result over A and B equals ``merge_first_purchases`` of the two results."""
+    """Per customer: earliest basket date and the rows on it. Results over
+    separate lines can be joined up with ``merge_first_purchases``."""
     per_day = lines.groupBy("customer_id", "basket_date").agg(F.count(F.lit(1)).alias("_rows"))
     return per_day.groupBy("customer_id").agg(
         F.min("basket_date").alias("first_date"), F.min_by("_rows", "basket_date").alias("first_rows"))
 
 
-def merge_first_purchases(a: DataFrame, b: DataFrame) -> DataFrame:
-    both = a.unionByName(b)
-    first = both.groupBy("customer_id").agg(F.min("first_date").alias("_d"))
-    return (both.join(first, "customer_id").where(F.col("first_date") == F.col("_d"))
-            .groupBy("customer_id").agg(F.min("first_date").alias("first_date"),
-                                        F.sum("first_rows").cast("long").alias("first_rows")))
+def merge_first_purchases(parts: DataFrame) -> DataFrame:
+    """One row per customer from first purchases over separate lines."""
+    by_date = parts.groupBy("customer_id", "first_date").agg(F.sum("first_rows").cast("long").alias("first_rows"))
+    return by_date.groupBy("customer_id").agg(
+        F.min("first_date").alias("first_date"), F.min_by("first_rows", "first_date").alias("first_rows"))

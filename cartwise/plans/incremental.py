@@ -2,7 +2,8 @@
 
 Every job follows the same recovery rule. State written for a batch becomes
 visible only through one commit record carrying the batch label; a restart
-reads the last committed label and continues with the next batch. A batch
+reads the last committed label and continues with that batch, as more rows may
+have arrived for it. A batch
 that was running when the job stopped left only uncommitted files, which no
 reader sees and which the rerun replaces. Merges are maxima over a total
 order, so applying a batch twice also changes nothing.
@@ -11,7 +12,6 @@ order, so applying a batch twice also changes nothing.
 from __future__ import annotations
 
 import hashlib
-from pathlib import Path
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,22 +24,14 @@ from cartwise.operators.sales import daily_base, finish_daily, new_customers_by_
 from cartwise.sources import store
 
 
-def _code_tag() -> str:
-    """Hash of the code that shapes stored state and stream checkpoints, so a
-    changed job never resumes from state written by an older version."""
-    import cartwise
-    base = Path(cartwise.__file__).parent
-    digest = hashlib.sha1()
-    for rel in ("streaming/basket_streams.py", "streaming/sinks.py", "operators/incremental.py",
-                "operators/profiles.py", "plans/incremental.py", "sources/store.py"):
-        digest.update((base / rel).read_bytes())
-    return digest.hexdigest()[:8]
+# Raised by hand when stored state or stream checkpoints of older code no longer fit.
+STATE_VERSION = "v2"
 
 
 def slug(path: str) -> str:
-    """Short stable name for a data folder and code version, so state of
+    """Short stable name for a data folder and state version, so state of
     different inputs or versions never mixes."""
-    return hashlib.sha1(path.rstrip("/").encode()).hexdigest()[:12] + "-" + _code_tag()
+    return hashlib.sha1(path.rstrip("/").encode()).hexdigest()[:12] + "-" + STATE_VERSION
 
 
 def arrival_batches(raw: DataFrame, time_col: str, period: str = "month") -> list[str]:
@@ -67,7 +59,7 @@ def load_baskets_incrementally(raw: DataFrame, root: str, period: str = "month")
     keyed = inc.keyed_lines(raw)
     version, done = _resume(spark, root, "basket_table")
     for label in arrival_batches(raw, "received_at", period):
-        if done is not None and label <= done:
+        if done is not None and label < done:
             continue
         batch = keyed.where(_label("received_at", period) == label)
         if version is None:
@@ -98,7 +90,7 @@ def refresh_sales_daily(raw: DataFrame, customers: DataFrame, root: str, period:
     version, done = _resume(spark, root, "sales_daily_state")
     labels = arrival_batches(raw, "received_at", period)
     for label in labels:
-        if done is not None and label <= done:
+        if done is not None and label < done:
             continue
         batch = clean_baskets(raw.where(_label("received_at", period) == label)).drop("_loaded_at")
         batch.write.mode("overwrite").partitionBy("basket_date").parquet(f"{lines_root}/batch={label}")
@@ -107,18 +99,20 @@ def refresh_sales_daily(raw: DataFrame, customers: DataFrame, root: str, period:
         touched = batch.select("basket_date").distinct()
         batch_tx = enrich_transactions(batch, customers)
         fresh = daily_base(enrich_transactions(all_lines.join(touched, "basket_date", "left_semi"), customers))
-        fresh_first = inc.first_purchases(batch_tx)
+        # Kept by batch, so that a batch that is read again replaces what it gave before.
+        first = inc.first_purchases(batch_tx).withColumn("batch", F.lit(label))
         if version is None:
-            base, first = fresh, fresh_first
+            base = fresh
         else:
             old_base = store.read_part(spark, root, "sales_daily_state", version, "base")
             old_first = store.read_part(spark, root, "sales_daily_state", version, "first")
             base = old_base.join(touched, "basket_date", "left_anti").unionByName(fresh)
-            first = inc.merge_first_purchases(old_first, fresh_first)
+            first = old_first.where(F.col("batch") != label).unionByName(first)
         version = store.new_version()
         base = store.write_part(base, root, "sales_daily_state", version, "base")
         first = store.write_part(first, root, "sales_daily_state", version, "first")
-        store.write_part(finish_daily(base, new_customers_by_date(first)), root, "sales_daily_state", version, "mart")
+        store.write_part(finish_daily(base, new_customers_by_date(inc.merge_first_purchases(first))),
+                         root, "sales_daily_state", version, "mart")
         store.commit(spark, root, "sales_daily_state", version, None, note=label)
         done = label
     if version is None:
@@ -145,29 +139,23 @@ def apply_profile_changes(profile_rows: DataFrame, changes: DataFrame, root: str
     if version is None:
         version, _ = store.publish(profiles.initial_state(profile_rows), root, "customers", note="export")
         done = "export"
-    for lo, hi in change_batches(changes, n_batches):
-        label = f"{hi if hi is not None else 'end'}"
-        if done != "export" and _batch_done(done, hi):
-            continue
-        batch = changes
+    # The latest change applied is read again: merging a change twice changes nothing.
+    waiting = changes if done == "export" else changes.where(F.col("change_id") >= int(done))
+    for lo, hi in change_batches(waiting, n_batches):
+        batch = waiting
         if lo is not None:
             batch = batch.where(F.col("change_id") > lo)
         if hi is not None:
             batch = batch.where(F.col("change_id") <= hi)
+        last = batch.agg(F.max("change_id")).first()[0]
+        if last is None or str(last) == done:
+            continue
         state = spark.read.parquet(store.data_path(root, "customers", version))
-        version, _ = store.publish(profiles.merge_changes(state, batch), root, "customers", note=label)
-        done = label
+        done = str(last)
+        version, _ = store.publish(profiles.merge_changes(state, batch), root, "customers", note=done)
     return profiles.current_profiles(spark.read.parquet(store.data_path(root, "customers", version)))
 
 
-def _batch_done(done: str, hi) -> bool:
-    if done == "end":
-        return True
-    if hi is None:
-        return False
-    return int(done) >= hi
-
-
 def store_profile_history(profile_rows: DataFrame, changes: DataFrame, root: str) -> DataFrame:
     """Rebuild and store the version history; old versions get closed as
     later changes arrive because validity comes from the next kept version."""
