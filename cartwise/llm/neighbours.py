@@ -184,7 +184,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, count: int, degre
     graph = build_graph(nodes, degree)
     asked = usable_vectors(queries).distinct().join(nodes, "vector").select(
         F.col("vec_id").alias("query_id"), F.col("node").alias("start"), "vector")
-    found = search(asked, nodes, graph, width or 3 * count)
+    found = search(asked, nodes, graph, width or 8 * count)
     members = kept.join(nodes, "vector").select("node", "vec_id")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return (found.join(members, "node").where("vec_id <> query_id").withColumn("rank", rank)
