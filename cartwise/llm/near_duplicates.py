@@ -160,7 +160,9 @@ class _Groups:
 
     def top(self, node: int) -> int:
         while node in self.above:
-            node = self.above[node]
+            up = self.above[node]
+            self.above[node] = self.above.get(up, up)
+            node = up
         return node
 
     def join(self, one: int, other: int) -> None:
@@ -168,25 +170,28 @@ class _Groups:
         if one != other:
             self.above[max(one, other)] = min(one, other)
 
+    def stars(self) -> list[tuple[int, int]]:
+        """One link from each joined node straight to the least one it reaches."""
+        return [(self.top(node), node) for node in list(self.above)]
+
 
 def _link_neighbours(sets: DataFrame, percent: int) -> DataFrame:
-    """Links (a, b) between sets that stand close when sorted by their keys."""
+    """Links (a, b) between sets that stand close when sorted by their keys.
+    A task gives its groups as stars, so that no long chains have to be followed."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         recent: deque[tuple] = deque(maxlen=BEFORE)
         groups = _Groups()
         for batch in batches:
-            links = []
             for at, (key, node) in enumerate(zip(batch.column("key").to_pylist(), batch.column("node").to_pylist())):
                 tokens = np.frombuffer(batch.column("tokens")[at].as_py(), np.uint64)
                 for other_key, other, other_tokens in reversed(recent):
                     if other_key != key:
                         break
                     if groups.top(node) != groups.top(other) and _similar(tokens, other_tokens, percent):
-                        links.append((other, node))
                         groups.join(node, other)
                 recent.append((key, node, tokens))
-            yield _pairs(links)
+        yield _pairs(groups.stars())
 
     orders = F.array(*[F.struct(*[F.col("keys")[(n + m) % KEYS].alias(name) for m, name in enumerate(("key", "next", "last"))])
                        for n in range(KEYS)])
@@ -196,8 +201,8 @@ def _link_neighbours(sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _open_groups(members: DataFrame, percent: int) -> DataFrame:
-    """Links (a, b) between ``members`` (node, size, tokens, group) of different
-    groups.
+    """Links (a, b) between groups, each due to two similar sets among ``members``
+    (node, size, tokens, group).
 
     A group in which none of a set's rarest tokens occurs holds less than
     ``percent`` of the set's tokens and stays closed. Sets that rare tokens join
@@ -227,21 +232,22 @@ def _open_groups(members: DataFrame, percent: int) -> DataFrame:
         "node", "own", F.struct("family", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")).alias("key"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key, met_here = None, []
+        key, met_here, groups = None, [], _Groups()
         for batch in batches:
             links = []
-            columns = [batch.column(name).to_pylist() for name in ("key", "own", "node", "group", "tokens")]
-            for here, own, node, group, tokens in zip(*columns):
+            columns = [batch.column(name).to_pylist() for name in ("key", "own", "group", "tokens")]
+            for here, own, group, tokens in zip(*columns):
                 if here != key:
+                    links += groups.stars()
                     key, met_here, groups = here, [], _Groups()
                 tokens = np.frombuffer(tokens, np.uint64)
-                for other_own, other, other_group, other_tokens in met_here:
+                for other_own, other_group, other_tokens in met_here:
                     if (own != other_own or here["i"] == here["j"]) and groups.top(group) != groups.top(other_group) \
                             and _similar(tokens, other_tokens, percent):
-                        links.append((other, node))
                         groups.join(group, other_group)
-                met_here.append((own, node, group, tokens))
+                met_here.append((own, group, tokens))
             yield _pairs(links)
+        yield _pairs(groups.stars())
 
     return (met.join(members, "node").select("key", "own", "node", "group", "tokens").repartition("key")
             .sortWithinPartitions("key", "node").mapInArrow(compare, "a long, b long").distinct())
@@ -292,9 +298,10 @@ def group_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 75) ->
     left = stored(left.select("node", "size", "tokens", "group").dropDuplicates(["node"]), "remaining")
     more = stored(_open_groups(left, percent), "more-links")
 
-    if not more.isEmpty():
-        groups = connected_components(links.unionByName(more), "a", "b").withColumnRenamed("component", "group")
     named = same.join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
+    if not more.isEmpty():
+        joined = connected_components(more, "a", "b").withColumnRenamed("node", "group")
+        named = named.join(joined, "group", "left").withColumn("group", F.coalesce("component", "group")).drop("component")
     ids = named.groupBy("group").agg(F.min("least_id").alias("component_id"))
     found = named.join(ids, "group").select("node", "component_id")
     return info.join(found, "node", "left").select(
