@@ -14,10 +14,6 @@ from pyspark.sql import functions as F
 # Last day covered by the purchase data; later basket dates are errors.
 CUTOFF_DATE = datetime.date(2019, 6, 19)
 
-# Stand-in for a null part of the line key, so that a null never merges two
-# different keys.
-NULL_KEY_PART = "_null_key_part_"
-
 # Leading or trailing Unicode white space (tabs, line breaks, no-break and em
 # spaces included). Java's (?U) flag makes \s follow the Unicode definition.
 _EDGE_SPACE = r"(?U)^\s+|\s+$"
@@ -55,7 +51,6 @@ def day_name(date: Column) -> Column:
 
 
 def line_key(customer_id: Column, product_id: Column, basket_date: Column) -> Column:
-    """Surrogate key of a purchase line: hex MD5 of 'customer-product-date'."""
-    parts = [F.coalesce(c.cast("string"), F.lit(NULL_KEY_PART))
-             for c in (customer_id, product_id, basket_date)]
-    return F.md5(F.concat_ws("-", *parts))
+    """Surrogate key of a purchase line: hex MD5 of 'customer-product-date'.
+    Lines that lack one of the three are dropped before they get a key."""
+    return F.md5(F.concat_ws("-", *[c.cast("string") for c in (customer_id, product_id, basket_date)]))

@@ -56,22 +56,21 @@ def segment_label(r: Column, f: Column, m: Column) -> Column:
             .otherwise(SEGMENTS[6]))
 
 
-def customer_segments(rfm: DataFrame, id_buckets: int = 256, materialize: bool = False) -> DataFrame:
+def customer_segments(rfm: DataFrame, materialize: bool = False) -> DataFrame:
     """Quintile R, F and M scores, their mean and one of seven labels.
 
     Scores are exact ``ntile(5)`` positions with ties broken by the row key,
     computed without a single-partition window. Equal customers can thus get
     different scores; ``approx_rfm_scores`` is the tie-respecting variant.
-    Scoring reads its input twice (cut points, then numbering); with
+    Scoring reads its input twice (boundaries, then scores); with
     ``materialize`` the input is checkpointed first instead of recomputed.
     """
     if materialize:
         rfm = cut_lineage(rfm)
-    ties = [Order("customer_id"), Order("gender"), Order("age_band"), Order("tenure_segment")]
     metrics = [(Order("recency_days", ascending=False, nulls_first=False), "recency_score"),
                (Order("frequency"), "frequency_score"),
                (Order("monetary_value", nulls_first=True), "monetary_score")]
-    scored = global_ntiles(rfm, 5, metrics, ties, id_buckets)
+    scored = global_ntiles(rfm, 5, metrics, list(RFM_KEY))
     r, f, m = F.col("recency_score"), F.col("frequency_score"), F.col("monetary_score")
     return scored.select(
         "customer_id", "gender", "age_band", "tenure_segment",
@@ -158,7 +157,7 @@ def age_distribution(customers: DataFrame) -> DataFrame:
 
 
 def rfm_segment_transitions(tx: DataFrame, first: datetime.date = datetime.date(2019, 3, 16),
-                            second: datetime.date = CUTOFF_DATE, id_buckets: int = 256) -> DataFrame:
+                            second: datetime.date = CUTOFF_DATE) -> DataFrame:
     """Movement between segments from one snapshot to a later one.
 
     Each snapshot re-scores only lines on or before it, with recency measured
@@ -166,7 +165,7 @@ def rfm_segment_transitions(tx: DataFrame, first: datetime.date = datetime.date(
     """
     def at(snapshot: datetime.date) -> DataFrame:
         seg = customer_segments(rfm_base(tx.where(F.col("basket_date") <= F.lit(snapshot)), snapshot),
-                                id_buckets, materialize=True)
+                                materialize=True)
         return seg.select(*RFM_KEY, "rfm_segment")
 
     before = at(first).withColumnRenamed("rfm_segment", "from_segment")

@@ -15,11 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartwise.operators.affinity import BASKET, basket_items
-
-
-def baskets_as_sets(tx: DataFrame) -> DataFrame:
-    """One row per basket with its distinct products."""
-    return basket_items(tx).groupBy(*BASKET).agg(F.collect_set("product_id").alias("items"))
+from cartwise.session import cut_lineage
 
 
 def default_min_support(n_baskets: int, floor: int = 10, share: float = 0.001) -> int:
@@ -28,15 +24,20 @@ def default_min_support(n_baskets: int, floor: int = 10, share: float = 0.001) -
 
 def frequent_itemsets(tx: DataFrame, min_support: int | None = None) -> tuple[DataFrame, int]:
     """All product sets in at least ``min_support`` baskets, and the basket count."""
-    sets = baskets_as_sets(tx)
-    n = sets.count()
+    items = cut_lineage(basket_items(tx).select(*BASKET, "product_id"))
+    n = items.select(*BASKET).distinct().count()
     if min_support is None:
         min_support = default_min_support(n)
-    if n == 0:
+    # A set with a rarer product cannot be frequent, so even a huge basket becomes a short array.
+    frequent = items.groupBy("product_id").agg(F.count("*").alias("n")).where(F.col("n") >= min_support)
+    sets = cut_lineage(items.join(frequent, "product_id", "left_semi").groupBy(*BASKET).agg(
+        F.collect_set("product_id").alias("items")))
+    kept = sets.count()
+    if kept == 0:
         return sets.select(F.col("items").cast("array<bigint>"), F.lit(0).cast("long").alias("size"),
-                           F.lit(0).cast("long").alias("support_count")).limit(0), 0
+                           F.lit(0).cast("long").alias("support_count")), n
     # FP-Growth takes a fraction; go half a basket below and filter exactly.
-    model = FPGrowth(itemsCol="items", minSupport=(min_support - 0.5) / n, minConfidence=1.0).fit(sets)
+    model = FPGrowth(itemsCol="items", minSupport=(min_support - 0.5) / kept, minConfidence=1.0).fit(sets)
     found = model.freqItemsets.where(F.col("freq") >= min_support)
     return found.select(F.array_sort("items").cast("array<bigint>").alias("items"),
                         F.size("items").cast("long").alias("size"),

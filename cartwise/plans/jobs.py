@@ -367,7 +367,8 @@ def frequent_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     found, n = itemsets.frequent_itemsets(Inputs(spark, data_dir).tx)
-    return itemsets.association_rules(found, n)
+    # The rules look the sets up three times; they are mined once.
+    return itemsets.association_rules(cut_lineage(found), n)
 
 
 def product_communities(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -180,6 +180,14 @@ def test_kmeans_is_a_lloyd_fixed_point(spark, data):
         assert all(own <= sum((a - b) ** 2 for a, b in zip(p, c)) + 1e-6 for c in cents.values())
 
 
+def test_kmeans_of_few_distinct_buyers(spark):
+    rows = [(n, "Male", "25-34", "x", n % 3, 1, 1) for n in range(30)]
+    rfm = spark.createDataFrame(rows, "customer_id long, gender string, age_band string, tenure_segment string, "
+                                      "recency_days long, frequency long, monetary_value long")
+    found = {(r.customer_id % 3, r.cluster) for r in learn.customer_kmeans(rfm).collect()}
+    assert len(found) == 3 and len({cluster for _, cluster in found}) == 3
+
+
 def test_recommendations_skip_bought_products(spark, data):
     recs = learn.product_recommendations(data.baskets, top_n=5)
     bought = data.baskets.select("customer_id", "product_id").distinct()
