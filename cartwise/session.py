@@ -21,18 +21,22 @@ RECOMMENDED_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
+def build_session(master: str | None = None, shuffle_partitions: int | None = None,
                   checkpoint_dir: str | None = None, app_name: str = "cartwise",
                   extra: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with the recommended settings.
 
-    ``checkpoint_dir`` names the shared folder for checkpoints and stored
-    state; it only applies to a new session, since a running one cannot
-    change it, and a folder already named by the cluster's defaults wins.
+    The master and the number of shuffle partitions are the cluster's own
+    unless given. ``checkpoint_dir`` names the shared folder for checkpoints
+    and stored state; it only applies to a new session, since a running one
+    cannot change it, and a folder already named by the cluster's defaults wins.
     """
-    builder = SparkSession.builder.master(master).appName(app_name)
+    builder = SparkSession.builder.appName(app_name)
+    if master:
+        builder = builder.master(master)
     conf = dict(RECOMMENDED_CONF)
-    conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if shuffle_partitions:
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
@@ -53,12 +57,15 @@ def work_dir(spark: SparkSession, *parts: str) -> str:
 
     It lives under the shared folder the cluster names in
     ``spark.checkpoint.dir``. When that is unset (a local run), a folder
-    under ``spark.sql.warehouse.dir`` is used instead. The setting itself is
-    only read, never changed.
+    under ``spark.sql.warehouse.dir`` is used instead; on a cluster that must
+    not be a folder of one machine. The setting itself is only read, never
+    changed.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_cartwise_work"
+        if root.startswith(("file:", "/")) and not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root.rstrip("/") + "/_rdd_checkpoints")
     return "/".join([root.rstrip("/"), *[p.strip("/") for p in parts]])
