@@ -1,23 +1,11 @@
-"""Shared fixtures: one local Spark session, the test-data folder, DuckDB views."""
+"""One local Spark session for all tests."""
 
 from __future__ import annotations
 
-import datetime
-import math
-import os
-from collections import Counter
-
-import duckdb
 import pytest
 
 from cartwise.session import build_session
 
-TABLES = ("basket_lines", "customer_profiles", "profile_changes", "upload_lines")
-
-
-def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -26,55 +14,3 @@ def spark(tmp_path_factory):
                             extra={"spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse"))})
     yield session
     session.stop()
-
-
-def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    con.execute("SET TimeZone='UTC'")
-    for t in TABLES:
-        path = f"{data_dir}/{t}.parquet"
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return con
-
-
-def _norm(v):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return round(v, 6) + 0.0
-    if isinstance(v, datetime.datetime):
-        if v.tzinfo is not None:
-            v = v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
-        return v
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
-    if hasattr(v, "item"):
-        return _norm(v.item())
-    return v
-
-
-def rows_of_spark(df, columns):
-    return Counter(tuple(_norm(r[c]) for c in columns) for r in df.select(*columns).collect())
-
-
-def rows_of_duck(con, sql, columns):
-    rel = con.sql(sql)
-    names = rel.columns
-    idx = [names.index(c) for c in columns]
-    return Counter(tuple(_norm(row[i]) for i in idx) for row in rel.fetchall()), names
-
-
-def assert_same_rows(spark_df, con, sql, ignore=("_loaded_at",)):
-    duck_rows_all = con.sql(sql)
-    cols = [c for c in duck_rows_all.columns if c not in ignore]
-    spark_cols = [c for c in spark_df.columns if c not in ignore]
-    assert sorted(cols) == sorted(spark_cols), (cols, spark_cols)
-    got = rows_of_spark(spark_df, cols)
-    want, _ = rows_of_duck(con, sql, cols)
-    missing = want - got
-    extra = got - want
-    assert not missing and not extra, (
-        f"{sum(missing.values())} rows missing, {sum(extra.values())} extra; "
-        f"e.g. missing {list(missing)[:3]} extra {list(extra)[:3]}")
-    return sum(want.values())

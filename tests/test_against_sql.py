@@ -9,7 +9,7 @@ import pytest
 
 import cartwise
 from cartwise.plans import jobs
-from conftest import assert_same_rows, data_root, duck
+from helpers import assert_same_rows, data_root, duck
 
 SQL = {p.stem: p.read_text() for p in Path(cartwise.__file__).parent.rglob("*.sql")}
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from cartwise.operators import affinity, approx, customers, graph, itemsets, learn
 from cartwise.plans import jobs
 from cartwise.plans.inputs import Inputs
-from conftest import data_root
+from helpers import data_root
 
 
 @pytest.fixture(scope="module")

@@ -12,7 +12,7 @@ from cartwise.operators.graph import connected_components
 from cartwise.plans import incremental, jobs
 from cartwise.plans.inputs import Inputs
 from cartwise.sources import store
-from conftest import data_root
+from helpers import data_root
 
 
 def same(one, other):

@@ -20,7 +20,7 @@ from cartwise.sources import store, uploads
 from cartwise.sources.tables import BASKET_LINES, PROFILE_CHANGES, UPLOAD_LINES
 from cartwise.streaming import basket_streams as streams
 from cartwise.streaming.sinks import read_stream
-from conftest import assert_same_rows, data_root, duck
+from helpers import assert_same_rows, data_root, duck
 
 SQL = {p.stem: p.read_text() for p in Path(cartwise.__file__).parent.rglob("*.sql")}
 

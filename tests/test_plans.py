@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from cartwise.plans import jobs
-from conftest import data_root
+from helpers import data_root
 
 LAZY = ["clean_baskets", "clean_customers", "enrich_transactions", "rfm_base", "customer_demographics",
         "demographics_grouping_sets", "gender_distribution", "age_distribution", "sales_daily", "sales_weekly",
