@@ -49,3 +49,28 @@ def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def held_out(doc_id: Column, folds: int, fold: int) -> Column:
     """Whether a document is in one fold of a split that only its id decides."""
     return F.crc32(doc_id.cast("string").cast("binary")) % folds == fold
+
+
+def bring_together(held: DataFrame, asked: DataFrame, key: str, mark: list[str], most_held: int, most_asked: int,
+                   weight: Column | None = None) -> DataFrame:
+    """Let rows of ``asked`` meet all rows of ``held`` with the same ``key``, in
+    parts of a bounded size.
+
+    Both have the same columns; those in ``mark`` tell rows apart. A part holds rows
+    of ``held`` with a total ``weight`` (1 each by default) of about ``most_held``,
+    and then, in the same partition, about ``most_asked`` rows of ``asked``. Keys
+    with more are split on either side, and the rows of the other side repeated.
+    Columns: key, part, share, asked, and the others.
+    """
+    columns = [name for name in held.columns if name != key]
+    parts = held.groupBy(key).agg(F.greatest(F.lit(1), F.ceil(F.sum(F.lit(1) if weight is None else weight) / most_held)).cast("int").alias("parts"))
+    shares = asked.groupBy(key).agg(F.ceil(F.count("*") / most_asked).cast("int").alias("shares"))
+    deal = stored(parts.join(shares, key), "deal")
+
+    def dealt(rows: DataFrame, own: str, counts: str, other: str, repeats: str, is_asked: bool) -> DataFrame:
+        return rows.join(deal, key).withColumn(own, F.pmod(F.xxhash64(*mark), F.col(counts)).cast("int")).withColumn(
+            other, F.explode(F.sequence(F.lit(0), F.col(repeats) - 1))).select(
+            key, "part", "share", F.lit(is_asked).alias("asked"), *columns)
+
+    both = dealt(held, "part", "parts", "share", "shares", False).unionByName(dealt(asked, "share", "shares", "part", "parts", True))
+    return both.repartition(key, "part", "share").sortWithinPartitions(key, "part", "share", "asked")

@@ -18,6 +18,7 @@ from cartwise.llm.neighbours import nearest_neighbours
 from cartwise.llm.packing import cut_documents, pack
 from cartwise.llm.pages import page_number, read_archive, write_archive
 from cartwise.llm.quality import fit_quality, score_quality
+from cartwise.llm.repeated_passages import remove_repeated_passages
 from cartwise.llm.sharding import shard_rows
 from cartwise.llm.token_files import read_tokens, token_digests, write_tokens
 from cartwise.llm.tokens import tokenizer_path
@@ -104,3 +105,9 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share three quarters of their five-word runs."""
     return group_near_duplicates(table(spark, folder, "documents"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What stays of every document without runs of 50 words that an earlier one holds."""
+    return remove_repeated_passages(table(spark, folder, "documents")).select(
+        "doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))

@@ -27,7 +27,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartwise.llm.common import stored, text_or_empty
+from cartwise.llm.common import bring_together, stored, text_or_empty
 
 PHRASE = 16  # words by which equal passages are brought together
 LONGEST = 512  # passages in one stretch
@@ -181,36 +181,26 @@ def locate(stretches: DataFrame, sources: DataFrame, window: int) -> DataFrame:
         "starts", F.filter(listed, lambda n: n >= 0)).select("phrase", "doc_id", "version", "at", "words", "starts"), "passages")
     total = compiled.agg(F.sum(F.size("starts"))).first()[0] or 0
     shard = F.pmod(F.xxhash64("phrase"), F.lit(max(1, -(-2 * total // PASSAGES)))).alias("shard")
-    held = compiled.groupBy(shard).agg(F.ceil(F.sum(F.size("starts")) / PASSAGES).cast("int").alias("automata"))
-    asked = stretches.groupBy(shard).agg(F.ceil(F.count("*") / STRETCHES).cast("int").alias("shares"))
-    deal = stored(held.join(asked, "shard"), "deal")
-    mark = F.xxhash64("doc_id", "version", "at")
-    columns = ["shard", "automaton", "share", "doc_id", "version", "at", "words", "starts"]
-    sides = [side.withColumn("shard", shard).join(deal, "shard").withColumn(own, F.pmod(mark, count).cast("int")).withColumn(
-        other, F.explode(F.sequence(F.lit(0), F.col(repeat) - 1))).select(columns)
-        for side, own, count, other, repeat in (
-            (compiled, "automaton", F.col("automata"), "share", "shares"),
-            (stretches.withColumn("starts", F.lit(None).cast("array<int>")), "share", F.col("shares"), "automaton", "automata"))]
+    asked = stretches.select(shard, "doc_id", "version", "at", "words", F.lit(None).cast("array<int>").alias("starts"))
+    met = bring_together(compiled.select(shard, "doc_id", "version", "at", "words", "starts"), asked, "shard",
+                         ["doc_id", "version", "at"], PASSAGES, STRETCHES, F.size("starts"))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         now, automaton = None, None
         for batch in batches:
             rows = []
-            for *place, doc, version, at, words, starts in zip(*(column.to_pylist() for column in batch.columns)):
+            for *place, is_asked, doc, version, at, words, starts in zip(*(column.to_pylist() for column in batch.columns)):
                 if place != now:
                     now, automaton = place, _Automaton(window)
-                if starts is not None:
-                    automaton.add(words, starts, doc)
-                else:
+                if is_asked:
                     rows += [(doc, version, at + start, at + end) for start, end in automaton.covered(words, doc)]
+                else:
+                    automaton.add(words, starts, doc)
             kinds = [pa.int64(), pa.int64(), pa.int32(), pa.int32()]
             yield pa.RecordBatch.from_arrays([pa.array([row[n] for row in rows], kind) for n, kind in enumerate(kinds)],
                                              ["doc_id", "version", "start", "stop"])
 
-    # In each part, the passages come before the stretches to search.
-    found = (sides[0].unionByName(sides[1]).repartition("shard", "automaton", "share")
-             .sortWithinPartitions("shard", "automaton", "share", F.col("starts").isNull())
-             .mapInArrow(search, "doc_id long, version long, start int, stop int"))
+    found = met.mapInArrow(search, "doc_id long, version long, start int, stop int")
     return found.distinct().groupBy("doc_id", "version").agg(F.collect_list(F.struct("start", "stop")).alias("ranges"))
 
 
