@@ -54,3 +54,8 @@ def line_key(customer_id: Column, product_id: Column, basket_date: Column) -> Co
     """Surrogate key of a purchase line: hex MD5 of 'customer-product-date'.
     Lines that lack one of the three are dropped before they get a key."""
     return F.md5(F.concat_ws("-", *[c.cast("string") for c in (customer_id, product_id, basket_date)]))
+
+
+def utc_date(time: Column) -> Column:
+    """The day in UTC on which ``time`` lies, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(time) / F.lit(86_400_000_000)).cast("int"))

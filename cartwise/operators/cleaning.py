@@ -73,22 +73,25 @@ def tenure_segment_of(tenure: Column) -> Column:
     return expr.otherwise(TENURE_OPEN)
 
 
-def clean_customers(raw: DataFrame) -> DataFrame:
-    """Normalised profiles: gender, erasure flag, valid age, age band, tenure.
+def profile_fields() -> list[Column]:
+    """Normalised attributes from the raw columns sex, customer_age and tenure.
 
     The band is computed from the raw age and the cleaned age separately, so
     2022 gets a null age but band 65+, and 24.5 gets age 25 but band Unknown.
-    Repeated customer ids are kept; the uniqueness check reports them.
     """
     age = F.col("customer_age").cast("double")
-    trimmed = utrim(F.col("sex"))
-    return raw.where(F.col("customer_id").isNotNull()).select(
-        F.col("customer_id").cast("long"),
+    return [
         gender_of(F.col("sex")).alias("gender"),
-        F.coalesce(trimmed == ERASURE_MARKER, F.lit(False)).alias("is_gdpr_deleted"),
+        F.coalesce(utrim(F.col("sex")) == ERASURE_MARKER, F.lit(False)).alias("is_gdpr_deleted"),
         F.when(age.between(AGE_MIN, AGE_MAX), F.round(age, 0).cast("long")).alias("customer_age"),
         age_band_of(age).alias("age_band"),
         F.col("tenure").cast("long").alias("tenure_days"),
         tenure_segment_of(F.col("tenure")).alias("tenure_segment"),
-        F.current_timestamp().alias("_loaded_at"),
-    )
+    ]
+
+
+def clean_customers(raw: DataFrame) -> DataFrame:
+    """Normalised profiles: gender, erasure flag, valid age, age band, tenure.
+    Repeated customer ids are kept; the uniqueness check reports them."""
+    return raw.where(F.col("customer_id").isNotNull()).select(
+        F.col("customer_id").cast("long"), *profile_fields(), F.current_timestamp().alias("_loaded_at"))

@@ -12,6 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cartwise.functions.columns import utc_date
+from cartwise.operators.cleaning import profile_fields
+
 VALUES = ("sex", "customer_age", "tenure")
 STATE_COLUMNS = ("customer_id", "sex", "customer_age", "tenure", "updated_at", "change_id")
 
@@ -86,3 +89,22 @@ def customer_profile_history(profiles: DataFrame, changes: DataFrame) -> DataFra
     return kept.select(
         "customer_id", F.row_number().over(order_kept).cast("long").alias("version"), *VALUES,
         "valid_from", nxt.alias("valid_to"), is_last.alias("is_current"))
+
+
+def enrich_with_valid_profile(lines: DataFrame, history: DataFrame) -> DataFrame:
+    """Clean lines with the buyer's profile as it was on the purchase day.
+
+    ``history`` holds the versions of ``customer_profile_history``. A version is
+    valid from its UTC day until the day of the next one, so of several versions of
+    one day only the last counts, and every line meets at most one. Lines from
+    before the first version, and of buyers without any, keep null attributes.
+    """
+    following = Window.partitionBy("customer_id").orderBy("version")
+    versions = (history.withColumn("_from", utc_date(F.col("valid_from")))
+                .withColumn("_until", F.lead("_from").over(following))
+                .where(F.col("_from").isNull() | F.col("_until").isNull() | (F.col("_from") < F.col("_until")))
+                .select(F.col("customer_id").alias("_owner"), F.col("version").alias("profile_version"), "_from", "_until", *profile_fields()))
+    day = F.col("basket_date")
+    valid = ((F.col("customer_id") == F.col("_owner")) & (F.col("_from").isNull() | (F.col("_from") <= day))
+             & (F.col("_until").isNull() | (day < F.col("_until"))))
+    return lines.drop("_loaded_at").join(versions, valid, "left").drop("_owner", "_from", "_until")

@@ -11,15 +11,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwise.operators import affinity, approx, customers, graph, itemsets, learn, products, quality, sales
+from cartwise.operators import (affinity, approx, buyer_counts, customers, forecasts, graph, histories, itemsets, learn, products,
+                                profiles, quality, sales, sequences)
 from cartwise.operators.enrich import date_spine_over
 from cartwise.operators.validation import validate_baskets as _validate
-from cartwise.plans import build, incremental
+from cartwise.plans import build, erasure, incremental, product_days, warehouse
 from cartwise.sources import store, uploads
 from cartwise.plans.inputs import Inputs
 from cartwise.session import cut_lineage, work_dir
 from cartwise.sources.tables import BASKET_LINES, PROFILE_CHANGES
 from cartwise.streaming import basket_streams as streams
+from cartwise.streaming.hourly_sales import stream_hourly_sales
 from cartwise.streaming.sinks import read_stream
 
 
@@ -100,6 +102,25 @@ def repeat_purchase_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.repeat_purchase_intervals(Inputs(spark, data_dir).baskets)
 
 
+def distinct_buyers_any_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the buyers of each day, and count those of every period of whole months from that."""
+    root = work_dir(spark, "buyers_by_day", incremental.slug(data_dir))
+    store.publish(buyer_counts.buyers_by_day(Inputs(spark, data_dir).baskets), root, "days")
+    return buyer_counts.distinct_buyers(store.read_current(spark, root, "days"), buyer_counts.month_periods())
+
+
+def customer_churn_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    return histories.customer_churn_flags(Inputs(spark, data_dir).baskets)
+
+
+def customer_training_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    return histories.customer_training_table(Inputs(spark, data_dir).basket_lines)
+
+
+def purchase_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sequences.purchase_sequences(Inputs(spark, data_dir).baskets)
+
+
 def basket_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.basket_summary(Inputs(spark, data_dir).baskets)
 
@@ -218,6 +239,18 @@ def build_and_test(spark: SparkSession, data_dir: str) -> DataFrame:
     return build.build_and_test(i.basket_lines, i.customer_profiles, work_dir(spark, "checked_marts"))
 
 
+def warehouse_from_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load uploaded files into named raw tables; build all views and marts from these."""
+    return warehouse.build_warehouse(Inputs(spark, data_dir).raw("upload_lines"), "warehouse_" + incremental.slug(data_dir).replace("-", "_"),
+                                     work_dir(spark, "warehouse", incremental.slug(data_dir)))
+
+
+def erase_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All purchases, with new ids for customers who asked to be erased."""
+    i = Inputs(spark, data_dir)
+    return erasure.erase_customers({name: i.raw(name) for name in (*erasure.PURCHASES, *erasure.PROFILES)}, work_dir(spark, "erased"))
+
+
 # Loads with a quarantine -------------------------------------------------------
 
 def _store_split(parsed: DataFrame, root: str) -> DataFrame:
@@ -270,6 +303,17 @@ def customer_profile_history(spark: SparkSession, data_dir: str) -> DataFrame:
                                              work_dir(spark, "profile_history", incremental.slug(data_dir)))
 
 
+def enrich_with_valid_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean lines with the buyer's profile as of the purchase day."""
+    i = Inputs(spark, data_dir)
+    return profiles.enrich_with_valid_profile(i.baskets, profiles.customer_profile_history(i.customer_profiles, i.raw("profile_changes")))
+
+
+def refresh_product_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    return product_days.refresh_product_days(Inputs(spark, data_dir).basket_lines,
+                                             work_dir(spark, "product_days", incremental.slug(data_dir)))
+
+
 def incremental_basket_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return incremental.load_baskets_incrementally(
         Inputs(spark, data_dir).basket_lines, work_dir(spark, "basket_table", incremental.slug(data_dir)))
@@ -321,6 +365,10 @@ def stream_arrivals_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     return streams.stream_arrivals_hourly(_basket_stream(spark, data_dir), _stream_root(spark, data_dir, "arrivals"))
 
 
+def stream_hourly_sales_watermarked(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stream_hourly_sales(_basket_stream(spark, data_dir), _stream_root(spark, data_dir, "hourly_sales"))
+
+
 def stream_sliding_week_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return streams.stream_sliding_week_sales(_basket_stream(spark, data_dir),
                                              _stream_root(spark, data_dir, "sliding_week"))
@@ -385,3 +433,11 @@ def customer_kmeans_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return learn.product_recommendations(Inputs(spark, data_dir).baskets)
+
+
+def customer_return_probability(spark: SparkSession, data_dir: str) -> DataFrame:
+    return forecasts.return_probability(Inputs(spark, data_dir).baskets)
+
+
+def product_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return forecasts.demand_forecast(Inputs(spark, data_dir).baskets)

@@ -35,6 +35,8 @@ PROFILE_CHANGES = T.StructType([
     T.StructField("changed_at", T.TimestampType()),
 ])
 
+ONLINE_LINES = T.StructType(BASKET_LINES.fields[:4])
+
 UPLOAD_LINES = T.StructType([
     T.StructField("file_name", T.StringType()),
     T.StructField("line_no", T.LongType()),
@@ -45,6 +47,7 @@ SCHEMAS = {
     "basket_lines": BASKET_LINES,
     "customer_profiles": CUSTOMER_PROFILES,
     "profile_changes": PROFILE_CHANGES,
+    "online_lines": ONLINE_LINES,
     "upload_lines": UPLOAD_LINES,
 }
 
