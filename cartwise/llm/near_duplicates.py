@@ -35,7 +35,8 @@ from cartwise.operators.graph import connected_components
 MIX = np.uint64(0x9E3779B97F4A7C15)  # an odd number with well spread bits
 KEYS = 3  # smallest hashes under different mixes, by which similar documents meet
 BEFORE = 64  # neighbours in that order that a document may be compared with
-RANGE = 4_000_000  # tokens counted in one task
+RANGE = 1_000_000  # tokens counted in one task
+COUNTED = 20_000  # documents whose counts are added up in one task
 SETS = "node long, size long, keys array<long>, tokens binary"
 BLOCK = 256  # sets of a large family that are compared with as many others in one task
 BLOBS = "part long, docs binary, sets binary, counts binary, tokens binary"
@@ -114,30 +115,50 @@ def _deal_tokens(ids: np.ndarray, groups: np.ndarray, sets: list[np.ndarray], pa
                                       ["part", "docs", "sets", "counts", "tokens"])
 
 
-def _count_shared(table: pa.Table) -> pa.Table:
-    """How many of a document's tokens in this part occur in another group."""
+def _joined(table: pa.Table, name: str, kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(table[name].to_pylist()), kind)
 
-    def joined(name: str, kind: type) -> np.ndarray:
-        return np.frombuffer(b"".join(table[name].to_pylist()), kind)
 
-    docs, groups = joined("docs", np.int64), joined("sets", np.int64)
-    owners = np.repeat(np.arange(len(docs), dtype=np.uint64), joined("counts", np.int32))
-    both = (joined("tokens", np.uint32).astype(np.uint64) << np.uint64(32)) | owners
+def _count_shared(table: pa.Table, buckets: int) -> pa.Table:
+    """How many of a document's tokens in this part occur in another group: one row
+    for each bucket of documents."""
+    docs = _joined(table, "docs", np.int64)
+    owners = np.repeat(np.arange(len(docs), dtype=np.uint64), _joined(table, "counts", np.int32))
+    both = (_joined(table, "tokens", np.uint32).astype(np.uint64) << np.uint64(32)) | owners
     both.sort()
-    owners = (both & np.uint64(0xFFFFFFFF)).astype(np.int64)
-    starts = np.flatnonzero(np.diff(both >> np.uint64(32), prepend=np.uint64(1 << 40)))
-    held_by = groups[owners]
+    owners = (both & np.uint64(0xFFFFFFFF)).astype(np.int32)
+    both >>= np.uint64(32)
+    starts = np.flatnonzero(np.diff(both, prepend=np.uint64(1 << 40)))
+    del both
+    held_by = _joined(table, "sets", np.int64)[owners]
     shared = np.minimum.reduceat(held_by, starts) != np.maximum.reduceat(held_by, starts)
-    counts = np.bincount(owners[np.repeat(shared, np.diff([*starts, len(both)]))], minlength=len(docs))
-    some = counts > 0
-    return pa.table({"doc_id": docs[some], "shared": counts[some]})
+    del held_by
+    counts = np.bincount(owners[np.repeat(shared, np.diff([*starts, len(owners)]))], minlength=len(docs)).astype(np.int32)
+    some = np.flatnonzero(counts)
+    bucket = ((docs[some].astype(np.uint64) * MIX) >> np.uint64(32)) % np.uint64(buckets)
+    order = np.argsort(bucket, kind="stable")
+    some, bucket = some[order], bucket[order].astype(np.int64)
+    heads = np.flatnonzero(np.diff(bucket, prepend=-1))
+    slices = [some[a:b] for a, b in zip(heads, [*heads[1:], len(some)])]
+    return pa.table({"bucket": pa.array(bucket[heads], pa.int64()), "docs": pa.array([docs[x].tobytes() for x in slices], pa.binary()),
+                     "counts": pa.array([counts[x].tobytes() for x in slices], pa.binary())})
 
 
-def shared_tokens(dealt: DataFrame) -> DataFrame:
+def _add_counts(table: pa.Table) -> pa.Table:
+    docs, places = np.unique(_joined(table, "docs", np.int64), return_inverse=True)
+    return pa.table({"doc_id": docs, "shared": np.bincount(places, _joined(table, "counts", np.int32)).astype(np.int64)})
+
+
+def shared_tokens(dealt: DataFrame, documents: int) -> DataFrame:
     """doc_id and shared: tokens that occur in other groups. Only 32 bits of a
     token and its part are compared, so the count may be slightly too high."""
-    return dealt.groupBy("part").applyInArrow(_count_shared, "doc_id long, shared long").groupBy("doc_id").agg(
-        F.sum("shared").alias("shared"))
+    buckets = max(1, -(-documents // COUNTED))
+
+    def count(table: pa.Table) -> pa.Table:
+        return _count_shared(table, buckets)
+
+    return dealt.groupBy("part").applyInArrow(count, "bucket long, docs binary, counts binary").groupBy("bucket").applyInArrow(
+        _add_counts, "doc_id long, shared long")
 
 
 def _similar(x: np.ndarray, y: np.ndarray, percent: int) -> bool:
@@ -264,14 +285,14 @@ def group_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 75) ->
     """
     texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
     info = stored(describe_sets(texts, words), "sets")
-    total = info.agg(F.sum("n_shingles")).first()[0] or 0
+    total, documents = info.agg(F.coalesce(F.sum("n_shingles"), F.lit(0)), F.count("*")).first()
     parts = max(1, -(-total // RANGE))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, sets in _each_text(batches, words):
             yield _deal_tokens(ids.to_numpy(), np.array([set_name(x) for x in sets], np.int64), sets, parts)
 
-    shared = shared_tokens(texts.where("doc_id is not null").mapInArrow(deal, BLOBS))
+    shared = shared_tokens(texts.where("doc_id is not null").mapInArrow(deal, BLOBS), documents)
     same = info.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("least_id"))
     enough = 100 * F.col("shared") >= percent * F.col("n_shingles")
     chosen = info.join(shared, "doc_id").where(enough).groupBy("node").agg(F.min("doc_id").alias("doc_id"))
@@ -284,7 +305,7 @@ def group_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 75) ->
     groups = connected_components(links, "a", "b").withColumnRenamed("component", "group")
     group_of = stored(sets.select("node").distinct().join(groups, "node", "left").select(
         "node", F.coalesce("group", "node").alias("group")), "groups")
-    near_total = sets.agg(F.sum("size")).first()[0] or 0
+    near_total, near_sets = sets.agg(F.coalesce(F.sum("size"), F.lit(0)), F.count("*")).first()
     near_parts = max(1, -(-near_total // RANGE))
 
     def deal_again(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -292,7 +313,7 @@ def group_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 75) ->
             yield _deal_tokens(batch.column("node").to_numpy(), batch.column("group").to_numpy(),
                                [np.frombuffer(x.as_buffer(), np.uint64) for x in batch.column("tokens")], near_parts)
 
-    outside = shared_tokens(sets.join(group_of, "node").select("node", "group", "tokens").mapInArrow(deal_again, BLOBS))
+    outside = shared_tokens(sets.join(group_of, "node").select("node", "group", "tokens").mapInArrow(deal_again, BLOBS), near_sets)
     left = sets.join(outside.withColumnRenamed("doc_id", "node"), "node").where(
         100 * F.col("shared") >= percent * F.col("size")).join(group_of, "node")
     left = stored(left.select("node", "size", "tokens", "group").dropDuplicates(["node"]), "remaining")
