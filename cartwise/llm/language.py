@@ -8,6 +8,7 @@ by its 3-grams, and so on down to single letters.
 from __future__ import annotations
 
 import re
+import sys
 from collections.abc import Iterator
 
 import numpy as np
@@ -15,10 +16,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.window import Window
 
 from cartwise.llm.common import text_or_empty
 
-WORDS = re.compile(r"[^\W\d_]+").findall
+# Number signs such as halves and circled digits count as word characters, but are no letters.
+NUMBER_SIGNS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isnumeric() and not c.isalpha() and not c.isdecimal())
+WORDS = re.compile(rf"[^\W\d_{NUMBER_SIGNS}]+").findall
 LONGEST_GRAM = 4
 UNKNOWN = "und"
 MOST = 3.0  # by which one word can speak for a language and against another
@@ -83,16 +87,18 @@ def _log_frequencies(counts: dict[str, np.ndarray], totals: np.ndarray) -> dict[
     return {key: np.log((count + 0.5) / (totals + 0.5 * len(counts))) for key, count in counts.items()}
 
 
-def fit_languages(labelled: DataFrame, rows: int = 6000, vocabulary: int = 50_000) -> WordModel:
-    """Learn from about ``rows`` documents (doc_id, text, lang) with a language,
-    taken whole by a hash of the id. The ``vocabulary`` most frequent words are
-    kept, which bounds what reaches the driver."""
+def fit_languages(labelled: DataFrame, rows: int = 2000, vocabulary: int = 12_500) -> WordModel:
+    """Learn from about ``rows`` documents (doc_id, text, lang) of each language,
+    taken whole by a hash of the id. The ``vocabulary`` most frequent words of each
+    language are kept, so that a rare language is learned as well as a frequent one."""
     usable = labelled.where(F.col("lang").isNotNull())
-    share = min(1.0, rows / max(usable.count(), 1))
-    sample = usable.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share * (1 << 20))
+    shares = usable.groupBy("lang").agg(F.least(F.lit(1.0), rows / F.count("*")).alias("share")).withColumnRenamed("lang", "language")
+    sample = usable.join(shares, F.col("lang") == F.col("language")).where(
+        F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < F.col("share") * (1 << 20))
     words = (sample.select("lang", F.explode(F.regexp_extract_all(F.lower(text_or_empty()), F.lit(r"\p{L}+"), 0)).alias("word"))
              .groupBy("lang", "word").count())
-    counted = words.orderBy(F.desc("count"), "word", "lang").limit(vocabulary).collect()
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
+    counted = words.withColumn("place", place).where(F.col("place") <= vocabulary).collect()
     languages = sorted({row["lang"] for row in counted})
     place = {lang: n for n, lang in enumerate(languages)}
     by_word: dict[str, np.ndarray] = {}
