@@ -65,8 +65,7 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
                                      F.sum("n_tokens").alias("n"))
     earlier = Window.orderBy(F.col("first").asc_nulls_first(), F.col("last").asc_nulls_first(), "file")
     starts = files.select("file", (F.sum("n").over(earlier) - F.col("n")).alias("file_start"))
-    # One row for each file: small enough for every executor.
-    return rows.join(F.broadcast(starts), "file").select(
+    return rows.join(starts, "file").select(
         "doc_id", (F.col("file_start") + F.col("start_in_file")).alias("start"), "n_tokens", "ids")
 
 

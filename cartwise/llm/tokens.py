@@ -28,7 +28,7 @@ class TextEncoder:
     of that space in the byte-level and word-end vocabularies this is made
     for, so ids of words can be kept and joined. The memory for kept words is
     bounded by ``keep`` entries. Ids come as little-endian unsigned 32-bit
-    integers. Names of special tokens in a text are ordinary text.
+    integers. A text that names a special token is encoded as a whole.
     """
 
     def __init__(self, path: str, keep: int = 600_000):
@@ -36,7 +36,7 @@ class TextEncoder:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.model = self.tokenizer.model
         normal = self.tokenizer.normalizer
         self.lower = normal is not None and normal.normalize_str("A") == "a"
@@ -44,28 +44,42 @@ class TextEncoder:
         self.keep = keep
         self.words = _Words(self)
         self.ends: dict[str, bytes] = {"": b""}
+        self.line_break = self.ids("\n")
 
     def ids(self, text: str) -> bytes:
         return _little(self.tokenizer.encode(text, add_special_tokens=False).ids)
 
     def word(self, word: str) -> bytes:
-        """Ids of a word with a space before it. A word of Latin letters is
-        one piece to the vocabulary and skips the text pipeline."""
-        plain = PLAIN_WORD(word)
+        """Ids of a word with what stands before it: a space, or the line break it
+        starts with. A word of Latin letters is one piece to the vocabulary and
+        skips the text pipeline."""
+        new_line = word[0] == "\n"
+        plain = PLAIN_WORD(word, int(new_line))
         if not plain:
-            return self.ids(" " + word)
+            return self._parts(word)
         letters, end = plain.groups()
         if end:
             if end not in self.ends:
                 self.ends[end] = self.ids(end)
-            return self.words[letters] + self.ends[end]
+            return self.words["\n" * new_line + letters] + self.ends[end]
         if self.lower:
             letters = letters.lower()
         if not letters.isascii():
             letters = letters.encode().decode("latin-1").translate(BYTE_CHARACTERS)
-        return _little([token.id for token in self.model.tokenize(self.space + letters)])
+        ids = _little([token.id for token in self.model.tokenize(letters if new_line else self.space + letters)])
+        return self.line_break + ids if new_line else ids
+
+    def _parts(self, word: str) -> bytes:
+        """Ids of a word that is not plain. A single line break within it never
+        shares a token with what is on either side."""
+        parts = re.split(r"(?<=\S)(?=\n\S)", word)
+        if len(parts) > 1:
+            return b"".join(map(self.words.__getitem__, parts))
+        return self.ids(word if word[0] == "\n" else " " + word)
 
     def encode(self, text: str) -> bytes:
+        if any(name in text for name in self.special):
+            return self.ids(text)
         first, *rest = SPLIT(text) if LOOSE_SPACE(text) else text.split(" ")
         parts = [self.ids(first)] if first else []
         for at in range(0, len(rest), 100_000):

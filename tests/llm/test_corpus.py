@@ -10,6 +10,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 from cartwise.llm import queries
 from cartwise.llm.exact_dedup import mark_copies
@@ -95,6 +96,26 @@ def test_quality_and_language_on_held_out_rows(spark, docs, odd):
     assert found.columns == [*docs.columns, "lang_pred", "lang_score"] and found.count() == len(ROWS)
     assert {(row["lang_pred"], row["lang_score"]) for row in found.where("doc_id in (3, 4)").collect()} == {("und", 0.0)}
     assert fit_languages(odd.limit(0)).predict("word") == ("und", 0.0)
+    assert {model.predict(text) for text in ("½", "² ①", "12 _ !")} == {("und", 0.0)}
+
+
+def test_rare_language_is_learned(spark):
+    # Made-up words: one document in a thousand is in the second language.
+    rows = [(n, " ".join(f"common{n * 7 % 999}x{i}" for i in range(20)), "a") for n in range(3000)]
+    rows += [(5000 + n, f"zorü zaqö zuvä zorü {'zaqö' * n}", "b") for n in range(3)]
+    model = fit_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"), rows=100, vocabulary=200)
+    assert model.predict("zorü zuvä")[0] == "b" and model.predict("common7x3 common9x4")[0] == "a"
+
+
+def test_ids_equal_the_plain_library():
+    # Made-up texts of all kinds of pieces, special names and white space among them.
+    chance = np.random.default_rng(1)
+    pieces = ["foo", "Bar", " ", "  ", "\n", "\n\n", " \n", "\t", ".", ",", "é", "Straße", "it's", "'ll", "12", "½", "<|endoftext|>", "\r\n", "\xa0", "漢字", "!?", "_"]
+    texts = ["".join(chance.choice(pieces, chance.integers(1, 14))) for _ in range(5000)]
+    for name in ("byte_bpe_50k.json", "word_bpe_49k.json"):
+        plain = Tokenizer.from_file(tokenizer_path(name))
+        for text, wanted in zip(texts, plain.encode_batch(texts, add_special_tokens=False)):
+            assert np.frombuffer(encoder(tokenizer_path(name)).encode(text), "<u4").tolist() == wanted.ids, text
 
 
 def test_packing_keeps_every_token_once(docs, odd):
