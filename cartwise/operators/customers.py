@@ -33,7 +33,7 @@ def rfm_base(tx: DataFrame, snapshot_date: datetime.date = CUTOFF_DATE) -> DataF
         F.count_distinct(d).alias("frequency"),
         F.sum("basket_count").alias("monetary_value"),
         F.count_distinct("product_id").alias("unique_products_purchased"),
-        F.count_distinct("basket_id").alias("total_transactions"),
+        F.count_distinct("product_id", d).alias("total_transactions"),
     )
     return agg.select(
         *RFM_KEY,
@@ -87,48 +87,55 @@ def _not_erased(tx: DataFrame) -> DataFrame:
     return tx.where(F.col("is_gdpr_deleted") == F.lit(False))
 
 
+def _per_customer(tx: DataFrame) -> DataFrame:
+    """Distinct lines, items and counted rows of each customer and profile
+    combination, without erased customers."""
+    return _not_erased(tx).groupBy(*DIMENSIONS, "customer_id").agg(
+        F.count_distinct("product_id", "basket_date").alias("lines"), F.sum("basket_count").alias("items"),
+        F.count("basket_count").alias("counted"))
+
+
+def _per_group(customers: DataFrame, *keys: Column | str) -> DataFrame:
+    """Customers, distinct lines, items and counted rows by ``keys``.
+
+    Every profile of a customer is on all of its lines, so a customer with two
+    profiles in one group has there the lines of either, not of both.
+    """
+    once = customers.groupBy(*keys, "customer_id").agg(F.max("lines").alias("lines"), F.sum("items").alias("items"), F.sum("counted").alias("counted"))
+    return once.groupBy(*[name for name in once.columns if name not in ("customer_id", "lines", "items", "counted")]).agg(
+        F.count("*").alias("customer_count"), F.sum("lines").alias("total_transactions"), F.sum("items").alias("total_items"),
+        F.sum("counted").alias("counted"))
+
+
 def customer_demographics(tx: DataFrame) -> DataFrame:
     """Six metrics by gender, by age band and by tenure segment, in long form.
 
-    One unpivot and one aggregation replace three scans and a union.
+    Lines are first summed up per customer and listed once per product, so only
+    these few rows are repeated for the three dimensions.
     """
-    rows = _not_erased(tx).select("customer_id", "basket_id", "product_id", "basket_count",
-                                  *DIMENSIONS)
-    long = rows.unpivot(["customer_id", "basket_id", "product_id", "basket_count"],
-                        list(DIMENSIONS), "dimension", "segment_value")
-    agg = long.groupBy("dimension", F.coalesce(F.col("segment_value"), F.lit("Unknown")).alias("segment_value")).agg(
-        F.count_distinct("customer_id").alias("customer_count"),
-        F.count_distinct("basket_id").alias("total_transactions"),
-        F.sum("basket_count").alias("total_items"),
-        F.avg("basket_count").alias("_avg"),
-        F.count_distinct("product_id").alias("unique_products"),
-    )
-    return agg.select(
-        "dimension", "segment_value",
-        F.col("customer_count").cast("long"), F.col("total_transactions").cast("long"),
-        F.col("total_items").cast("long"),
-        rnd(F.col("_avg"), 2).alias("avg_basket_size"),
-        rnd(F.try_divide(F.col("total_items").cast("double"),
-                         F.nullif(F.col("customer_count"), F.lit(0)).cast("double")), 2).alias("avg_items_per_customer"),
-        F.col("unique_products").cast("long"),
-    )
+    def long(rows: DataFrame, ids: list[str]) -> DataFrame:
+        return rows.unpivot(ids, list(DIMENSIONS), "dimension", "segment_value").withColumn(
+            "segment_value", F.coalesce("segment_value", F.lit("Unknown")))
+
+    keys = ["dimension", "segment_value"]
+    people = _per_group(long(_per_customer(tx), ["customer_id", "lines", "items", "counted"]), *keys)
+    products = long(_not_erased(tx).select(*DIMENSIONS, "product_id").distinct(), ["product_id"]).groupBy(*keys).agg(
+        F.count_distinct("product_id").alias("unique_products"))
+    items = F.col("total_items").cast("double")
+    return people.join(products, keys).select(
+        *keys, "customer_count", "total_transactions", "total_items",
+        rnd(F.try_divide(items, F.col("counted").cast("double")), 2).alias("avg_basket_size"),
+        rnd(F.try_divide(items, F.col("customer_count").cast("double")), 2).alias("avg_items_per_customer"), "unique_products")
 
 
 def demographics_grouping_sets(tx: DataFrame) -> DataFrame:
     """Metrics for all eight subsets of (gender, age band, tenure segment)."""
-    rows = _not_erased(tx)
-    agg = rows.cube(*DIMENSIONS).agg(
-        F.grouping_id(*DIMENSIONS).alias("_gid"),
-        F.count_distinct("customer_id").alias("customer_count"),
-        F.count_distinct("basket_id").alias("total_transactions"),
-        F.sum("basket_count").alias("total_items"),
-    )
-    # grouping_id sets a bit per rolled-up column; chosen columns = 3 - bits.
-    level = F.lit(3) - (F.col("_gid").bitwiseAND(1) + F.shiftright(F.col("_gid"), 1).bitwiseAND(1)
-                        + F.shiftright(F.col("_gid"), 2).bitwiseAND(1))
-    return agg.select(*DIMENSIONS, level.cast("long").alias("grouping_level"),
-                      F.col("customer_count").cast("long"), F.col("total_transactions").cast("long"),
-                      F.col("total_items").cast("long"))
+    # Each subset is a number with one bit for each dimension that is kept.
+    subsets = _per_customer(tx).withColumn("subset", F.explode(F.sequence(F.lit(0), F.lit(2 ** len(DIMENSIONS) - 1))))
+    kept = {name: F.shiftright("subset", n).bitwiseAND(1) for n, name in enumerate(DIMENSIONS)}
+    subsets = subsets.withColumns({name: F.when(bit == 1, F.col(name)) for name, bit in kept.items()})
+    return _per_group(subsets, "subset", *DIMENSIONS).select(
+        *DIMENSIONS, F.bit_count("subset").cast("long").alias("grouping_level"), "customer_count", "total_transactions", "total_items")
 
 
 def segment_distribution(segments: DataFrame) -> DataFrame:

@@ -30,7 +30,7 @@ def _first_day_rows(tx: DataFrame) -> DataFrame:
 def daily_base(tx: DataFrame) -> DataFrame:
     """Per-date aggregates of ``sales_daily`` that depend only on that date's rows."""
     return tx.groupBy("basket_date").agg(
-        F.count_distinct("basket_id").cast("long").alias("total_transactions"),
+        F.count_distinct("customer_id", "product_id").cast("long").alias("total_transactions"),
         F.count_distinct("customer_id").cast("long").alias("unique_customers"),
         F.count_distinct("product_id").cast("long").alias("unique_products"),
         F.sum("basket_count").cast("long").alias("total_items_sold"),
@@ -89,7 +89,7 @@ def sales_weekly(tx: DataFrame) -> DataFrame:
     weekly = tx.groupBy(*keys).agg(
         F.min("basket_date").alias("week_start_date"),
         F.max("basket_date").alias("week_end_date"),
-        F.count_distinct("basket_id").alias("total_transactions"),
+        F.count_distinct("customer_id", "product_id", "basket_date").alias("total_transactions"),
         F.count_distinct("customer_id").alias("unique_customers"),
         F.count_distinct("product_id").alias("unique_products_sold"),
         F.sum("basket_count").alias("total_items_sold"),
@@ -114,7 +114,7 @@ def sales_monthly(baskets: DataFrame) -> DataFrame:
     d = F.col("basket_date")
     monthly = baskets.groupBy(F.year(d).cast("long").alias("purchase_year"),
                               F.month(d).cast("long").alias("purchase_month")).agg(
-        F.count_distinct("basket_id").alias("total_transactions"),
+        F.count_distinct("customer_id", "product_id", "basket_date").alias("total_transactions"),
         F.count_distinct("customer_id").alias("unique_customers"),
         F.count_distinct("product_id").alias("unique_products"),
         F.sum("basket_count").alias("total_items_sold"),
@@ -143,7 +143,7 @@ def sales_daily_gap_filled(baskets: DataFrame, start: datetime.date = datetime.d
     d = F.col("basket_date")
     in_range = baskets.where((d >= F.lit(start)) & (d < F.lit(end)))
     daily = in_range.groupBy(d.alias("calendar_date")).agg(
-        F.count_distinct("basket_id").alias("t"),
+        F.count_distinct("customer_id", "product_id", "basket_date").alias("t"),
         F.count_distinct("customer_id").alias("u"),
         F.sum("basket_count").alias("i"))
     days = date_spine(spark, start, end).join(daily, "calendar_date", "left")
@@ -231,7 +231,7 @@ def repeat_purchase_intervals(baskets: DataFrame, cutoff: datetime.date = CUTOFF
 def basket_summary(baskets: DataFrame) -> DataFrame:
     """One row per basket (customer and day): lines, products, items, rows."""
     return baskets.groupBy("customer_id", "basket_date").agg(
-        F.count_distinct("basket_id").cast("long").alias("lines"),
+        F.count_distinct("customer_id", "product_id", "basket_date").cast("long").alias("lines"),
         F.count_distinct("product_id").cast("long").alias("products"),
         F.sum("basket_count").cast("long").alias("items"),
         F.count(F.lit(1)).cast("long").alias("rows"))
