@@ -35,8 +35,10 @@ class ByteNetwork:
         """Probability of good quality for each text; a text without bytes is
         judged by the offset alone."""
         pairs = self.pairs()
-        chunks, owners = cut_chunks(data, offsets, len(self.filters))
-        best = np.concatenate([self.respond(chunks[at:at + BLOCK], pairs) for at in range(0, len(chunks), BLOCK)]
+        starts, owners = place_chunks(offsets)
+        ends, width = offsets[1:][owners], len(self.filters)
+        best = np.concatenate([self.respond(read_chunks(data, starts[at:at + BLOCK], ends[at:at + BLOCK], width), pairs)
+                               for at in range(0, len(starts), BLOCK)]
                               or [np.zeros((0, len(self.bias)), np.float32)])
         return self.judge(pool(best, owners, len(offsets) - 1))
 
@@ -57,17 +59,21 @@ class ByteNetwork:
         return np.maximum(total.max(axis=1) + self.bias, 0)
 
 
-def cut_chunks(data: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """Chunks of all texts, each with the first bytes of the next one, and the
-    text that each belongs to. Places past the end of a text hold zeros, and a
-    zero in a text counts as a space."""
+def place_chunks(offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the chunks of all texts start, and the text that each belongs to."""
     counts = -(-np.diff(offsets) // CHUNK)
     owners = np.repeat(np.arange(len(counts)), counts)
-    starts = offsets[:-1][owners] + CHUNK * (np.arange(len(owners)) - np.repeat(np.cumsum(counts) - counts, counts))
+    return offsets[:-1][owners] + CHUNK * (np.arange(len(owners)) - np.repeat(np.cumsum(counts) - counts, counts)), owners
+
+
+def read_chunks(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, width: int) -> np.ndarray:
+    """Chunks of texts that end at ``ends``, each with the first bytes of the next
+    one. Places past the end of a text hold zeros, and a zero in a text counts as
+    a space."""
     at = starts[:, None] + np.arange(CHUNK + width - 1)
-    inside = at < offsets[1:][owners][:, None]
+    inside = at < ends[:, None]
     chunks = data[np.where(inside, at, 0)] if len(data) else np.zeros(at.shape, np.uint8)
-    return np.where(inside, np.where(chunks == 0, 32, chunks), 0).astype(np.uint8), owners
+    return np.where(inside, np.where(chunks == 0, 32, chunks), 0).astype(np.uint8)
 
 
 def pool(best: np.ndarray, owners: np.ndarray, texts: int) -> np.ndarray:
@@ -97,7 +103,8 @@ def train(texts: list[bytes], labels: np.ndarray, filters: int = 24, width: int
             chosen = order[at:at + batch]
             data = np.frombuffer(b"".join(texts[i] for i in chosen), np.uint8)
             offsets = np.concatenate([[0], np.cumsum([len(texts[i]) for i in chosen])])
-            chunks, owners = cut_chunks(data, offsets, width)
+            starts, owners = place_chunks(offsets)
+            chunks = read_chunks(data, starts, offsets[1:][owners], width)
             step += 1
             slopes = _slopes(network, chunks, owners, labels[chosen])
             speed = rate * (1 - epoch / epochs)
