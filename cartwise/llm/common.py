@@ -28,6 +28,20 @@ def new_folder(spark: SparkSession, name: str) -> str:
     return work_dir(spark, "llm", f"{name}-{uuid.uuid4().hex}")
 
 
+def carried(names: list[str]) -> Column:
+    """The columns ``names`` of a table as one column, ``carried``, so that helper
+    columns may have any name."""
+    return F.struct(*[F.col(f"`{name}`") for name in names]).alias("carried")
+
+
+def unpacked(df: DataFrame, names: list[str], **results: Column) -> DataFrame:
+    """The columns ``names`` that ``df`` carries, and ``results``. A carried column
+    with the name of a result makes way for it."""
+    free = [name for name in names if name.lower() not in results]
+    return df.select(*[F.col("carried")[name].alias(name) for name in free],
+                     *[column.alias(name) for name, column in results.items()])
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to the shared folder and read it back, so that it is
     computed once and survives lost executors."""

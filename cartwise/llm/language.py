@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
-from cartwise.llm.common import text_or_empty
+from cartwise.llm.common import carried, text_or_empty, unpacked
 
 # Number signs such as halves and circled digits count as word characters, but are no letters.
 NUMBER_SIGNS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isnumeric() and not c.isalpha() and not c.isdecimal())
@@ -114,15 +114,18 @@ def fit_languages(labelled: DataFrame, rows: int = 2000, vocabulary: int = 12_50
 
 def identify_languages(docs: DataFrame, model: WordModel, carry: list[str] | None = None) -> DataFrame:
     """Return the columns ``carry`` (all by default) of ``docs``, lang_pred and
-    lang_score. A null text, and one without any letter, is ``und`` with score 0."""
+    lang_score, which replace columns of these names. A null text, and one without
+    any letter, is ``und`` with score 0."""
     names = docs.columns if carry is None else carry
 
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [model.predict(text.as_py()) for text in batch.column("read_text")]
             yield pa.RecordBatch.from_arrays(
-                [*batch.select(names).columns, pa.array([x[0] for x in found], pa.string()),
-                 pa.array([x[1] for x in found], pa.float64())], names + ["lang_pred", "lang_score"])
+                [batch.column("carried"), pa.array([x[0] for x in found], pa.string()),
+                 pa.array([x[1] for x in found], pa.float64())], ["carried", "lang_pred", "lang_score"])
 
-    return docs.select(*names, text_or_empty().alias("read_text")).mapInArrow(identify, T.StructType(
-        [*(docs.schema[name] for name in names), T.StructField("lang_pred", T.StringType()), T.StructField("lang_score", T.DoubleType())]))
+    texts = docs.select(carried(names), text_or_empty().alias("read_text"))
+    told = texts.mapInArrow(identify, T.StructType(
+        [texts.schema["carried"], T.StructField("lang_pred", T.StringType()), T.StructField("lang_score", T.DoubleType())]))
+    return unpacked(told, names, lang_pred=F.col("lang_pred"), lang_score=F.col("lang_score"))

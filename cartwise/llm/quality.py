@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cartwise.llm.common import text_or_empty, utf8
+from cartwise.llm.common import carried, text_or_empty, unpacked, utf8
 
 CHUNK = 256
 BLOCK = 1024  # chunks that are looked at together
@@ -154,7 +154,7 @@ def fit_quality(labelled: DataFrame, rows: int = 3000, longest: int = 16384) ->
 
 def score_quality(docs: DataFrame, network: ByteNetwork, carry: list[str] | None = None) -> DataFrame:
     """Return the columns ``carry`` (all by default) of ``docs`` and
-    ``quality_score``. A null text counts as empty."""
+    ``quality_score``, which replaces a column of that name. A null text counts as empty."""
     names = docs.columns if carry is None else carry
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -162,8 +162,9 @@ def score_quality(docs: DataFrame, network: ByteNetwork, carry: list[str] | None
             for at in range(0, len(batch), 500):
                 part = batch.slice(at, 500)
                 scores = network.score(*utf8(part.column("scored_text")))
-                yield pa.RecordBatch.from_arrays([*part.select(names).columns, pa.array(scores, pa.float64())],
-                                                 names + ["quality_score"])
+                yield pa.RecordBatch.from_arrays([part.column("carried"), pa.array(scores, pa.float64())],
+                                                 ["carried", "quality_score"])
 
-    return docs.select(*names, text_or_empty().alias("scored_text")).mapInArrow(score, T.StructType(
-        [*(docs.schema[name] for name in names), T.StructField("quality_score", T.DoubleType())]))
+    texts = docs.select(carried(names), text_or_empty().alias("scored_text"))
+    scored = texts.mapInArrow(score, T.StructType([texts.schema["carried"], T.StructField("quality_score", T.DoubleType())]))
+    return unpacked(scored, names, quality_score=F.col("quality_score"))

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from cartwise.llm.common import stored
+from cartwise.llm.common import carried, stored, unpacked
 
 
 def ring(spark: SparkSession, shards: int, points: int) -> list[tuple[int, int]]:
@@ -51,7 +51,7 @@ def deal(counts: list[int], owners: list[int], limits: list[int]) -> list[tuple[
 
 def shard_rows(rows: DataFrame, shards: int, points: int = 128, slack: float = 1.0) -> DataFrame:
     """Add shard (from 0) and slot (gapless from 0 in each shard) to ``rows``,
-    which have a column doc_id. Rows that repeat an id, or have none, are dealt
+    which have a column doc_id; columns of these names are replaced. Rows that repeat an id, or have none, are dealt
     one by one. Only one count for each point and partition is gathered."""
     at, owners = map(list, zip(*ring(rows.sparkSession, shards, points)))
     owners.append(owners[0])  # past the last point the ring begins again
@@ -62,7 +62,7 @@ def shard_rows(rows: DataFrame, shards: int, points: int = 128, slack: float = 1
 
     # monotonically_increasing_id counts the sorted rows of a partition in its lower 33 bits.
     placed = stored(
-        rows.withColumn("ring_at", F.xxhash64("doc_id")).withColumn("ring_arc", arc("ring_at"))
+        rows.select("doc_id", carried(rows.columns), F.xxhash64("doc_id").alias("ring_at")).withColumn("ring_arc", arc("ring_at"))
         .repartitionByRange("ring_at", "doc_id").sortWithinPartitions("ring_at", "doc_id")
         .withColumn("ring_row", F.monotonically_increasing_id())
         .withColumn("ring_part", F.shiftright("ring_row", 33)), "ring")
@@ -90,4 +90,4 @@ def shard_rows(rows: DataFrame, shards: int, points: int = 128, slack: float = 1
     # One row for each partition: small enough for every executor.
     ranked = placed.join(F.broadcast(parts.select("ring_part", before.alias("ring_before"))), "ring_part")
     rank = F.col("ring_before") + F.col("ring_row").bitwiseAND((1 << 33) - 1)
-    return ranked.withColumn("home", home(rank)).select(*rows.columns, "home.shard", "home.slot")
+    return unpacked(ranked.withColumn("home", home(rank)), rows.columns, shard=F.col("home.shard"), slot=F.col("home.slot"))
