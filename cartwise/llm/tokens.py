@@ -26,12 +26,12 @@ class TextEncoder:
 
     A word and the space before it never share a token with the text in front
     of that space in the byte-level and word-end vocabularies this is made
-    for, so ids of words can be kept and joined. The memory for kept words is
-    bounded by ``keep`` entries. Ids come as little-endian unsigned 32-bit
+    for, so ids of words can be kept and joined. About ``keep`` words are kept at
+    most; beyond that, the half met last goes, as frequent words are met first. Ids come as little-endian unsigned 32-bit
     integers. A text that names a special token is encoded as a whole.
     """
 
-    def __init__(self, path: str, keep: int = 600_000):
+    def __init__(self, path: str, keep: int = 150_000):
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -84,7 +84,8 @@ class TextEncoder:
         parts = [self.ids(first)] if first else []
         for at in range(0, len(rest), 100_000):
             if len(self.words) > self.keep:
-                self.words.clear()
+                while len(self.words) > self.keep // 2:
+                    self.words.popitem()
             parts.append(b"".join(map(self.words.__getitem__, rest[at:at + 100_000])))
         return b"".join(parts)
 
