@@ -15,7 +15,7 @@ from cartwise.operators import (affinity, approx, buyer_counts, customers, forec
                                 profiles, quality, sales, sequences)
 from cartwise.operators.enrich import date_spine_over
 from cartwise.operators.validation import validate_baskets as _validate
-from cartwise.plans import build, erasure, incremental, product_days, warehouse
+from cartwise.plans import build, comparison, erasure, incremental, product_days, warehouse
 from cartwise.sources import store, uploads
 from cartwise.plans.inputs import Inputs
 from cartwise.session import cut_lineage, work_dir
@@ -237,6 +237,12 @@ def build_and_test(spark: SparkSession, data_dir: str) -> DataFrame:
     return build.build_and_test(i.basket_lines, i.customer_profiles, work_dir(spark, "checked_marts"))
 
 
+def compare_mart_builds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What arrivals since a moment changed in each column of the six marts."""
+    i = Inputs(spark, data_dir)
+    return comparison.compare_mart_builds(i.basket_lines, i.customer_profiles)
+
+
 def warehouse_from_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load uploaded files into named raw tables; build all views and marts from these."""
     return warehouse.build_warehouse(Inputs(spark, data_dir).raw("upload_lines"), "warehouse_" + incremental.slug(data_dir).replace("-", "_"),
