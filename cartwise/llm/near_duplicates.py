@@ -9,9 +9,9 @@ bounds how much of any document can lie in one of its members:
 2. They are sorted by their smallest token hashes, which brings similar ones
    together, and compared with neighbours that links do not reach yet. Linked
    documents form larger groups.
-3. A document stays only if enough of its tokens occur in other groups. For
-   these the overlap with each single group is bounded by their rarest tokens, and
-   only groups that qualify are opened and their members compared, in blocks.
+3. A document stays only if enough of its tokens occur in other groups. The token
+   union of each group is stored. It bounds the overlap of these documents with the
+   group, and only groups that qualify are opened and their members compared.
 
 Counting is linear in the number of tokens: no pairs are built for a token,
 however many documents hold it. Equal sets are compared once.
@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from cartwise.llm.common import stored, text_or_empty
+from cartwise.llm.common import bring_together, stored, text_or_empty
 from cartwise.operators.graph import connected_components
 
 MIX = np.uint64(0x9E3779B97F4A7C15)  # an odd number with well spread bits
@@ -38,7 +38,8 @@ BEFORE = 64  # neighbours in that order that a document may be compared with
 RANGE = 1_000_000  # tokens counted in one task
 COUNTED = 20_000  # documents whose counts are added up in one task
 SETS = "node long, size long, keys array<long>, tokens binary"
-BLOCK = 256  # sets of a large family that are compared with as many others in one task
+OPENED = 1_000_000  # tokens of one group that are compared in one task
+ASKED = 1_000  # sets that meet them there
 BLOBS = "part long, docs binary, sets binary, counts binary, tokens binary"
 
 
@@ -221,57 +222,84 @@ def _link_neighbours(sets: DataFrame, percent: int) -> DataFrame:
             .sortWithinPartitions(*order).select("key", "node", "tokens").mapInArrow(compare, "a long, b long").distinct())
 
 
-def _open_groups(members: DataFrame, percent: int) -> DataFrame:
-    """Links (a, b) between groups, each due to two similar sets among ``members``
-    (node, size, tokens, group).
+class _Members:
+    """Sets of an opened group, found by their tokens."""
 
-    A group in which none of a set's rarest tokens occurs holds less than
-    ``percent`` of the set's tokens and stays closed. Sets that rare tokens join
-    form a family; only its members are compared, and never two of one group.
-    """
+    def __init__(self, sets: list[np.ndarray]):
+        self.sizes = np.array([len(x) for x in sets])
+        tokens = np.concatenate(sets)
+        order = np.argsort(tokens, kind="stable")
+        self.tokens, self.owners = tokens[order], np.repeat(np.arange(len(sets)), self.sizes)[order]
+
+    def any_similar(self, tokens: np.ndarray, percent: int) -> bool:
+        starts = np.searchsorted(self.tokens, tokens)
+        counts = np.searchsorted(self.tokens, tokens, "right") - starts
+        places = np.repeat(starts - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+        common = np.bincount(self.owners[places], minlength=len(self.sizes))
+        return bool((100 * common >= percent * (self.sizes + len(tokens) - common)).any())
+
+
+def _group_unions(members: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The tokens of every set (node, size, group, token), and the matrix of groups
+    and tokens (other, token): the union of what the members of a group hold."""
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(len(batch)):
                 tokens = np.frombuffer(batch.column("tokens")[at].as_buffer(), np.int64)
                 yield pa.RecordBatch.from_arrays(
-                    [*(pa.repeat(batch.column(name)[at], len(tokens)) for name in ("node", "size")), pa.array(tokens)],
-                    ["node", "size", "token"])
-
-    held = stored(members.select("node", "size", "tokens").mapInArrow(unpack, "node long, size long, token long"), "held")
-    frequency = held.groupBy("token").agg(F.count("*").alias("n"), F.min("node").alias("a")).where("n > 1")
-    # Tokens that only one set holds come first and match nothing.
-    alone = F.col("size") - F.count("*").over(Window.partitionBy("node"))
-    rare = (held.join(frequency, "token").withColumn("alone", alone)
-            .withColumn("place", F.row_number().over(Window.partitionBy("node").orderBy("n", "token")))
-            .where(F.col("alone") + F.col("place") <= F.col("size") - F.ceil(F.col("size") * percent / 100) + 1))
-    families = stored(connected_components(rare.where("a <> node").select("a", F.col("node").alias("b")).distinct(), "a", "b")
-                      .withColumnRenamed("component", "family"), "families")
-    shares = families.groupBy("family").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("shares"))
-    placed = families.join(shares, "family").withColumn("own", F.pmod(F.xxhash64("node"), "shares").cast("int"))
-    met = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("shares") - 1))).select(
-        "node", "own", F.struct("family", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")).alias("key"))
+                    [*(pa.repeat(batch.column(name)[at], len(tokens)) for name in ("node", "size", "group")), pa.array(tokens)],
+                    ["node", "size", "group", "token"])
+
+    held = stored(members.select("node", "size", "group", "tokens").mapInArrow(
+        unpack, "node long, size long, group long, token long"), "held")
+    return held, stored(held.select(F.col("group").alias("other"), "token").distinct(), "unions")
+
+
+def _qualifying_groups(held: DataFrame, unions: DataFrame, percent: int) -> DataFrame:
+    """Which groups to open for which set (node, other): those whose union holds at
+    least ``percent`` of the set's tokens. Each two groups are looked at from one side.
+
+    Such a group holds one of the set's rarest tokens, so that only groups with one
+    of these are bounded. Tokens of a single group come first and match nothing.
+    """
+    spare = F.col("size") - F.ceil(F.col("size") * percent / 100) + 1
+    holders = unions.groupBy("token").agg(F.count("*").alias("holders")).where("holders > 1")
+    rare = (held.join(holders, "token").withColumn("alone", F.col("size") - F.count("*").over(Window.partitionBy("node")))
+            .withColumn("place", F.row_number().over(Window.partitionBy("node").orderBy("holders", "token")))
+            .where(F.col("alone") + F.col("place") <= spare))
+    near = stored(rare.join(unions, "token").where("other < group").select("node", "other").distinct(), "bounded")
+    return (near.join(held, "node").join(unions, ["other", "token"]).groupBy("node", "other")
+            .agg(F.count("*").alias("overlap"), F.first("size").alias("size"))
+            .where(100 * F.col("overlap") >= percent * F.col("size")).select("node", "other"))
+
+
+def _open_groups(members: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) between groups, each due to two similar sets among ``members``
+    (node, size, tokens, group). A set meets the members of qualifying groups only."""
+    opened = stored(_qualifying_groups(*_group_unions(members), percent), "opened")
+    columns = ["key", "node", "own", "size", "tokens"]
+    held = members.select(F.col("group").alias("key"), "node", F.col("group").alias("own"), "size", "tokens")
+    asked = opened.join(members, "node").select(F.col("other").alias("key"), "node", F.col("group").alias("own"), "size", "tokens")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key, met_here, groups = None, [], _Groups()
+        here, sets, inside, groups = None, [], None, _Groups()
         for batch in batches:
-            links = []
-            columns = [batch.column(name).to_pylist() for name in ("key", "own", "group", "tokens")]
-            for here, own, group, tokens in zip(*columns):
-                if here != key:
-                    links += groups.stars()
-                    key, met_here, groups = here, [], _Groups()
+            names = ("key", "part", "share", "asked", "own", "tokens")
+            for key, part, share, is_asked, own, tokens in zip(*(batch.column(name).to_pylist() for name in names)):
+                if here != (key, part, share):
+                    here, sets, inside = (key, part, share), [], None
                 tokens = np.frombuffer(tokens, np.uint64)
-                for other_own, other_group, other_tokens in met_here:
-                    if (own != other_own or here["i"] == here["j"]) and groups.top(group) != groups.top(other_group) \
-                            and _similar(tokens, other_tokens, percent):
-                        groups.join(group, other_group)
-                met_here.append((own, group, tokens))
-            yield _pairs(links)
+                if not is_asked:
+                    sets.append(tokens)
+                elif groups.top(own) != groups.top(key):
+                    inside = inside or _Members(sets)
+                    if inside.any_similar(tokens, percent):
+                        groups.join(own, key)
         yield _pairs(groups.stars())
 
-    return (met.join(members, "node").select("key", "own", "node", "group", "tokens").repartition("key")
-            .sortWithinPartitions("key", "node").mapInArrow(compare, "a long, b long").distinct())
+    return bring_together(held.select(columns), asked.select(columns), "key", ["node"], OPENED, ASKED, F.col("size")).mapInArrow(
+        compare, "a long, b long").distinct()
 
 
 def group_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 75) -> DataFrame:
