@@ -22,11 +22,12 @@ from pyspark.sql import functions as F
 from cartwise.functions.columns import CUTOFF_DATE, line_key
 from cartwise.operators import profiles
 from cartwise.sources import store
-from cartwise.streaming.sinks import KeyedTable, run_append, run_update
+from cartwise.streaming.sinks import BatchLog, KeyedTable, run_append, run_update
 
 LATE_AFTER_DAYS = 7
 SESSION_GAP_DAYS = 7
 MINIMUM_COUNT = 2
+SESSION = ["session_start", "session_end", "purchase_days", "lines", "items"]
 
 
 def _keys_present() -> Column:
@@ -71,21 +72,29 @@ def _ones(df: DataFrame, keys: list[str], out: str, group: list[str], zeros: lis
 # Clean lines --------------------------------------------------------------------
 
 def stream_clean_baskets(lines: DataFrame, root: str) -> DataFrame:
-    """Kept lines: null-key rows go to a quarantine sink; of rows equal in
-    (customer, product, date, count) the earliest arrival (received_at, then
-    batch_file) is kept."""
+    """Append each purchase line to a stored table when it is first read: null-key
+    rows go to a quarantine sink, and rows equal in (customer, product, date,
+    count) to an earlier one are dropped.
+
+    Files must be read in the order in which their lines arrived. Within a
+    micro-batch the earliest arrival is kept, whatever the order there.
+    """
     spark = lines.sparkSession
     run_append(lines.where(~_keys_present()), f"{root}/quarantine", _ck(root, "clean_quarantine"))
     keys = ["customer_id", "product_id", "basket_date", "basket_count"]
-    first = lines.where(_keys_present()).groupBy(*keys).agg(
-        F.min(F.struct("received_at", "batch_file")).alias("_first"))
-    table = KeyedTable(root, "clean_lines", keys)
-    run_update(first.select(*keys, F.col("_first.received_at").alias("received_at")), table,
-               _ck(root, "clean_lines"))
-    out = _result(table, spark, spark.createDataFrame(
-        [], "customer_id bigint, product_id bigint, basket_date date, basket_count bigint, received_at timestamp"))
-    return out.select(line_key(F.col("customer_id"), F.col("product_id"), F.col("basket_date")).alias("basket_id"),
-                      *keys, "received_at")
+    # The time is the same for a whole micro-batch, so it tells new lines from known ones.
+    seen = lines.where(_keys_present()).withColumn("read_at", F.current_timestamp()).groupBy(*keys).agg(
+        F.min("received_at").alias("received_at"), F.min("read_at").alias("first_read"), F.max("read_at").alias("last_read"))
+    table = BatchLog(root, "clean_lines")
+
+    def append_new(batch: DataFrame, batch_id: int) -> None:
+        key = line_key(F.col("customer_id"), F.col("product_id"), F.col("basket_date")).alias("basket_id")
+        table(batch.where("first_read = last_read").select(key, *keys, "received_at"), batch_id)
+
+    run_update(seen, append_new, _ck(root, "clean_lines"))
+    kept = table.rows(spark)
+    return kept.drop("batch") if kept is not None else spark.createDataFrame(
+        [], "basket_id string, customer_id bigint, product_id bigint, basket_date date, basket_count bigint, received_at timestamp")
 
 
 # Daily sales with a late-row side output ------------------------------------------
@@ -173,7 +182,8 @@ def stream_quality_counts(lines: DataFrame, root: str, cutoff: datetime.date = C
 
     A row is a repeat unless it is the earliest (received_at, batch_file) row
     of its (customer, product, date, count) value, so per file
-    repeats = rows - values first seen in that file.
+    repeats = rows - values first seen in that file. The report is stored anew
+    after each run, as a later file can hold an earlier row.
     """
     spark = lines.sparkSession
     c = F.col("basket_count")
@@ -195,11 +205,13 @@ def stream_quality_counts(lines: DataFrame, root: str, cutoff: datetime.date = C
             "below_minimum_rows bigint, future_date_rows bigint"))
     first_rows = _result(first_table, spark, spark.createDataFrame([], "first_file string"))
     firsts_per_file = first_rows.groupBy(F.col("first_file").alias("batch_file")).agg(F.count(F.lit(1)).alias("_firsts"))
-    return counts.join(firsts_per_file, "batch_file", "left").select(
+    report = counts.join(firsts_per_file, "batch_file", "left").select(
         "batch_file", F.col("rows").cast("long"),
         *[F.coalesce(F.col(x), F.lit(0)).cast("long").alias(x)
           for x in ("null_key_rows", "null_count_rows", "below_minimum_rows", "future_date_rows")],
         (F.col("rows") - F.coalesce("_firsts", F.lit(0))).cast("long").alias("repeat_rows"))
+    store.publish(report, root, "file_report")
+    return store.read_current(spark, root, "file_report")
 
 
 def stream_arrivals_hourly(lines: DataFrame, root: str) -> DataFrame:
@@ -247,9 +259,9 @@ def stream_sliding_week_sales(lines: DataFrame, root: str, days: int = 7) -> Dat
 
 def stream_purchase_sessions(lines: DataFrame, root: str, gap_days: int = SESSION_GAP_DAYS) -> DataFrame:
     """Shopping spells per buyer: runs of purchase days at most ``gap_days``
-    apart. The stream keeps per (buyer, day) distinct lines and items; spells
-    are cut from that state when read, so a late row that bridges two spells
-    merges them."""
+    apart. Each micro-batch updates distinct lines and items per (buyer, day),
+    and then the stored spells of the buyers in it, so a late row that bridges
+    two spells merges them."""
     spark = lines.sparkSession
     rows = lines.where(_keys_present())
     distinct_lines = _ones(rows, ["customer_id", "basket_date", "product_id"], "lines",
@@ -258,11 +270,20 @@ def stream_purchase_sessions(lines: DataFrame, root: str, gap_days: int = SESSIO
                         F.col("basket_count").alias("items"))
     agg = distinct_lines.unionByName(items).groupBy("customer_id", "basket_date").agg(
         F.sum("lines").alias("lines"), F.sum("items").alias("items"))
-    table = KeyedTable(root, "buyer_days", ["customer_id", "basket_date"])
-    run_update(agg, table, _ck(root, "buyer_days"))
-    days = _result(table, spark, spark.createDataFrame(
-        [], "customer_id bigint, basket_date date, lines bigint, items bigint"))
-    return sessions_from_days(days, gap_days)
+    days = KeyedTable(root, "buyer_days", ["customer_id", "basket_date"])
+    sessions = KeyedTable(root, "sessions", ["customer_id"])
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        days(batch, batch_id)
+        buyers = days.batch(spark, batch_id).select("customer_id").distinct()
+        spells = sessions_from_days(days.current(spark).join(buyers, "customer_id", "left_semi"), gap_days)
+        # A buyer's spells are few: they are more than a week apart.
+        sessions(spells.groupBy("customer_id").agg(F.collect_list(F.struct(*SESSION)).alias("sessions")), batch_id)
+
+    run_update(agg, update, _ck(root, "buyer_days"))
+    stored = sessions.current(spark)
+    return stored.select("customer_id", F.inline("sessions")) if stored is not None else spark.createDataFrame(
+        [], "customer_id bigint, session_start date, session_end date, purchase_days bigint, lines bigint, items bigint")
 
 
 def sessions_from_days(days: DataFrame, gap_days: int = SESSION_GAP_DAYS) -> DataFrame:

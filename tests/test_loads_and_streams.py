@@ -10,6 +10,7 @@ from pathlib import Path
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 import cartwise
 from cartwise.operators import profiles
@@ -19,7 +20,7 @@ from cartwise.plans.inputs import Inputs
 from cartwise.sources import store, uploads
 from cartwise.sources.tables import BASKET_LINES, PROFILE_CHANGES, UPLOAD_LINES
 from cartwise.streaming import basket_streams as streams
-from cartwise.streaming.sinks import read_stream
+from cartwise.streaming.sinks import KeyedTable, read_stream
 from helpers import assert_same_rows, data_root, duck
 
 SQL = {p.stem: p.read_text() for p in Path(cartwise.__file__).parent.rglob("*.sql")}
@@ -178,6 +179,35 @@ def test_stream_in_batches_equals_batch_result(spark, landing, tmp_path, name):
     assert_same_rows(rerun, duck(src), SQL[name])
 
 
+def test_streams_store_what_they_return(spark, landing, tmp_path):
+    folder, src = landing
+    lines = read_stream(spark, folder, "basket_lines*.parquet", BASKET_LINES, max_files_per_trigger=1)
+    root = str(tmp_path)
+    for _ in range(2):  # the second run finds nothing new
+        streams.stream_clean_baskets(lines, root)
+        streams.stream_purchase_sessions(lines, root)
+        streams.stream_quality_counts(lines, root)
+    kept = spark.read.parquet(f"{root}/clean_lines").drop("batch")
+    assert_same_rows(kept, duck(src), SQL["stream_clean_baskets"])
+    sessions = KeyedTable(root, "sessions", ["customer_id"]).current(spark).selectExpr("customer_id", "inline(sessions)")
+    assert_same_rows(sessions, duck(src), SQL["stream_purchase_sessions"])
+    assert_same_rows(store.read_current(spark, root, "file_report"), duck(src), SQL["stream_quality_counts"])
+
+
+def test_keyed_table_folds_its_log(spark, tmp_path):
+    table, state = KeyedTable(str(tmp_path), "t", ["k"]), {}
+    for n in range(12):
+        rows = [(k if k else None, n) for k in range(n % 4, n % 4 + 3)]
+        state.update(rows)
+        batch = spark.createDataFrame(rows, "k long, v long")
+        table(batch, n)
+        table(batch.withColumn("v", F.lit(-1).cast("long")), n)  # a replay changes nothing
+        assert dict(map(tuple, table.current(spark).collect())) == state
+    until, size = table._folded(spark)
+    assert until > 6 and size == len(state)
+    assert table.rows(spark, after=until) is None or table.rows(spark, after=until).count() < 2 * size
+
+
 def test_profile_stream_in_batches(spark, landing, tmp_path):
     folder, src = landing
     initial = Inputs(spark, src).customer_profiles
