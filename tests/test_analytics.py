@@ -196,6 +196,15 @@ def test_recommendations_skip_bought_products(spark, data):
     assert per and all(r.n == r.m <= 5 for r in per)
 
 
+def test_recommendations_are_complete_for_every_buyer(spark):
+    # Made-up purchases: buyer n bought the first n of 40 products.
+    rows = [(n, product, 2) for n in (1, 3, 4, 11, 27, 36, 38, 40) for product in range(n)]
+    baskets = spark.createDataFrame([*rows, (1, 39, 2)], "customer_id long, product_id long, basket_count long")
+    recs = learn.product_recommendations(baskets, top_n=5, rank=4)
+    found = {row["customer_id"]: row["count"] for row in recs.groupBy("customer_id").count().collect()}
+    assert found == {1: 5, 3: 5, 4: 5, 11: 5, 27: 5, 36: 4, 38: 2}
+
+
 def test_sampled_affinity_is_reproducible(spark, data):
     a = jobs.approx_product_affinity(spark, f"{data_root()}/sf0.01")
     b = jobs.approx_product_affinity(spark, f"{data_root()}/sf0.01")
