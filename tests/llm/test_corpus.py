@@ -13,6 +13,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from cartwise.llm import queries
+from cartwise.llm.common import stored_ids
 from cartwise.llm.exact_dedup import mark_copies
 from cartwise.llm.language import fit_languages, identify_languages
 from cartwise.llm.mixing import mix
@@ -230,3 +231,17 @@ def test_near_duplicates_equal_brute_force(spark, docs, odd):
     small = group_near_duplicates(docs).collect()
     assert len(small) == len(ROWS) and {row["component_id"] for row in small if row["doc_id"] in (1, 2)} == {1}
     assert group_near_duplicates(docs.limit(0)).isEmpty()
+
+
+def test_groups_of_documents_do_not_pass_through_the_driver(spark, docs):
+    groups = group_near_duplicates(docs)
+    groups.collect()
+    assert "Broadcast" not in groups._jdf.queryExecution().executedPlan().toString()
+
+
+def test_only_short_lists_of_ids_are_copied_to_executors(spark, monkeypatch):
+    texts = spark.range(50).join(stored_ids(spark.range(5), "few"), "id", "left_semi")
+    assert "BroadcastHashJoin" in texts._jdf.queryExecution().executedPlan().toString()
+    monkeypatch.setattr("cartwise.llm.common.FEW", 4)
+    texts = spark.range(50).join(stored_ids(spark.range(5), "many"), "id", "left_semi")
+    assert "Broadcast" not in texts._jdf.queryExecution().executedPlan().toString() and texts.count() == 5
