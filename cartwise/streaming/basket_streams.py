@@ -237,19 +237,23 @@ def stream_arrivals_hourly(lines: DataFrame, root: str) -> DataFrame:
 
 def stream_sliding_week_sales(lines: DataFrame, root: str, days: int = 7) -> DataFrame:
     """Windows [d, d + 7 days) for every day d: distinct lines, buyers, items.
-    Each row is assigned to the seven windows that contain it."""
+
+    Each micro-batch is stored, and the windows that its days can touch are counted
+    anew from the stored lines of these days and the six around them.
+    """
     spark = lines.sparkSession
-    rows = lines.where(_keys_present()).withColumn(
-        "window_start", F.explode(F.array(*[F.date_sub(F.col("basket_date"), k) for k in range(days)])))
-    lines_ = _ones(rows, ["window_start", "customer_id", "product_id", "basket_date"], "lines", ["window_start"],
-                   ["buyers", "items"])
-    buyers = _ones(rows, ["window_start", "customer_id"], "buyers", ["window_start"], ["lines", "items"])
-    items = rows.select("window_start", F.lit(None).cast("long").alias("lines"), F.lit(None).cast("long").alias("buyers"),
-                        F.col("basket_count").alias("items"))
-    agg = lines_.unionByName(buyers).unionByName(items).groupBy("window_start").agg(
-        F.sum("lines").alias("lines"), F.sum("buyers").alias("buyers"), F.sum("items").alias("items"))
-    table = KeyedTable(root, "sliding_week", ["window_start"])
-    run_update(agg, table, _ck(root, "sliding_week"))
+    keys = ["basket_date", "customer_id", "product_id"]
+    log, table = BatchLog(root, "window_lines"), KeyedTable(root, "sliding_week", ["window_start"])
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        log(batch.groupBy(*keys).agg(F.sum("basket_count").alias("items")), batch_id)
+        first, last = log.batch(spark, batch_id).agg(F.min("basket_date"), F.max("basket_date")).first()
+        if first is not None:
+            start, reach = F.date_sub(F.lit(first), days - 1), F.date_add(F.lit(last), days - 1)
+            near = log.rows(spark).where(F.col("basket_date").between(start, reach))
+            table(sliding_windows(near, days).where(F.col("window_start").between(start, F.lit(last))), batch_id)
+
+    run_update(lines.where(_keys_present()).select(*keys, "basket_count"), update, _ck(root, "sliding_week"))
     out = _result(table, spark, spark.createDataFrame(
         [], "window_start date, lines bigint, buyers bigint, items bigint"))
     return out.select("window_start", F.date_add("window_start", days).alias("window_end"),
@@ -257,6 +261,25 @@ def stream_sliding_week_sales(lines: DataFrame, root: str, days: int = 7) -> Dat
                       F.coalesce("buyers", F.lit(0)).cast("long").alias("buyers"), F.col("items").cast("long"))
 
 
+def sliding_windows(lines: DataFrame, days: int) -> DataFrame:
+    """Totals of each window of ``days`` days from (basket_date, customer_id,
+    product_id, items), which may repeat.
+
+    A buyer's day counts the buyer in the windows that hold it and no earlier day
+    of that buyer. Only totals per day are repeated for each window.
+    """
+    distinct = lines.groupBy("basket_date", "customer_id", "product_id").agg(F.sum("items").alias("items"))
+    buyer_days = distinct.groupBy("customer_id", "basket_date").agg(F.count("*").alias("lines"), F.sum("items").alias("items"))
+    previous = F.lag("basket_date").over(Window.partitionBy("customer_id").orderBy("basket_date"))
+    new = F.least(F.coalesce(F.datediff("basket_date", previous), F.lit(days)), F.lit(days))
+    by_day = buyer_days.withColumn("new", new).groupBy("basket_date", "new").agg(
+        F.sum("lines").alias("lines"), F.count("*").alias("buyers"), F.sum("items").alias("items"))
+    back = F.explode(F.sequence(F.lit(0), F.lit(days - 1)))
+    return by_day.withColumn("back", back).groupBy(F.date_sub("basket_date", F.col("back")).alias("window_start")).agg(
+        F.sum("lines").alias("lines"), F.sum(F.when(F.col("back") < F.col("new"), F.col("buyers")).otherwise(0)).alias("buyers"),
+        F.sum("items").alias("items"))
+
+
 def stream_purchase_sessions(lines: DataFrame, root: str, gap_days: int = SESSION_GAP_DAYS) -> DataFrame:
     """Shopping spells per buyer: runs of purchase days at most ``gap_days``
     apart. Each micro-batch updates distinct lines and items per (buyer, day),
