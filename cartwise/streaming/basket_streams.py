@@ -182,8 +182,9 @@ def stream_quality_counts(lines: DataFrame, root: str, cutoff: datetime.date = C
 
     A row is a repeat unless it is the earliest (received_at, batch_file) row
     of its (customer, product, date, count) value, so per file
-    repeats = rows - values first seen in that file. The report is stored anew
-    after each run, as a later file can hold an earlier row.
+    repeats = rows - values first seen in that file. Each micro-batch stores the
+    earliest row of each of its values. The report is stored anew after each run,
+    as a later file can hold an earlier row.
     """
     spark = lines.sparkSession
     c = F.col("basket_count")
@@ -196,15 +197,19 @@ def stream_quality_counts(lines: DataFrame, root: str, cutoff: datetime.date = C
     files = KeyedTable(root, "file_counts", ["batch_file"])
     run_update(per_file, files, _ck(root, "file_counts"))
     keys = ["customer_id", "product_id", "basket_date", "basket_count"]
-    firsts = lines.groupBy(*keys).agg(F.min(F.struct("received_at", "batch_file")).alias("_f")).select(
-        *keys, F.col("_f.batch_file").alias("first_file"))
-    first_table = KeyedTable(root, "first_rows", keys)
-    run_update(firsts, first_table, _ck(root, "first_rows"))
+    log = BatchLog(root, "first_rows")
+
+    def keep_firsts(batch: DataFrame, batch_id: int) -> None:
+        log(batch.groupBy(*keys).agg(F.min(F.struct("received_at", "batch_file")).alias("first")), batch_id)
+
+    run_update(lines.select(*keys, "received_at", "batch_file"), keep_firsts, _ck(root, "first_rows"))
     counts = _result(files, spark, spark.createDataFrame(
         [], "batch_file string, rows bigint, null_key_rows bigint, null_count_rows bigint, "
             "below_minimum_rows bigint, future_date_rows bigint"))
-    first_rows = _result(first_table, spark, spark.createDataFrame([], "first_file string"))
-    firsts_per_file = first_rows.groupBy(F.col("first_file").alias("batch_file")).agg(F.count(F.lit(1)).alias("_firsts"))
+    stored = log.rows(spark)
+    first_rows = stored.groupBy(*keys).agg(F.min("first").alias("first")) if stored is not None else spark.createDataFrame(
+        [], "first struct<batch_file: string>")
+    firsts_per_file = first_rows.groupBy(F.col("first.batch_file").alias("batch_file")).agg(F.count(F.lit(1)).alias("_firsts"))
     report = counts.join(firsts_per_file, "batch_file", "left").select(
         "batch_file", F.col("rows").cast("long"),
         *[F.coalesce(F.col(x), F.lit(0)).cast("long").alias(x)

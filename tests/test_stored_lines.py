@@ -6,7 +6,7 @@ from datetime import date, datetime
 from pathlib import Path
 
 from cartwise.sources.tables import BASKET_LINES
-from cartwise.streaming.basket_streams import stream_sliding_week_sales
+from cartwise.streaming.basket_streams import stream_quality_counts, stream_sliding_week_sales
 from cartwise.streaming.sinks import read_stream
 
 NOON = datetime(2019, 5, 20, 12)
@@ -34,3 +34,10 @@ def test_sliding_windows_over_two_deliveries(spark, tmp_path):
                       len({row[0] for row in inside}), sum(items) if items else None))
     assert len(found) == len(expected) and {tuple(row) for row in found} == expected
     assert not Path(f"{tmp_path}/state/_checkpoints/sliding_week/state").exists()
+
+
+def test_repeats_over_two_deliveries(spark, tmp_path):
+    found = stream_quality_counts(deliveries(spark, tmp_path / "in"), f"{tmp_path}/state").collect()
+    # The row of file b arrived first, so the equal one of file a is the repeat.
+    assert {row["batch_file"]: (row["rows"], row["null_key_rows"], row["repeat_rows"]) for row in found} == {"a": (3, 0, 1), "b": (3, 1, 0)}
+    assert not Path(f"{tmp_path}/state/_checkpoints/first_rows/state").exists()
