@@ -26,14 +26,23 @@ def rfm_base(tx: DataFrame, snapshot_date: datetime.date = CUTOFF_DATE) -> DataF
     Grouping keys include the profile columns, so a buyer with two differing
     profile rows gets two rows; null keys form their own groups.
     """
-    d = F.col("basket_date")
-    agg = tx.groupBy(*RFM_KEY).agg(
-        F.max(d).alias("last_purchase_date"),
-        F.min(d).alias("first_purchase_date"),
-        F.count_distinct(d).alias("frequency"),
-        F.sum("basket_count").alias("monetary_value"),
-        F.count_distinct("product_id").alias("unique_products_purchased"),
-        F.count_distinct("product_id", d).alias("total_transactions"),
+    lines = tx.groupBy(*RFM_KEY, "product_id", "basket_date").agg(F.sum("basket_count").alias("items"))
+    # A line tells of a product and of a day. The product's entry also carries the sums.
+    def fact(of_product: bool, value: Column) -> Column:
+        return F.struct(F.lit(of_product).alias("of_product"), value.cast("long").alias("value"),
+                        F.lit(1 if of_product else None).cast("long").alias("lines"),
+                        (F.col("items") if of_product else F.lit(None)).cast("long").alias("items"))
+
+    facts = lines.select(*RFM_KEY, F.inline(F.array(fact(True, F.col("product_id")), fact(False, F.unix_date("basket_date")))))
+    once = facts.groupBy(*RFM_KEY, "of_product", "value").agg(F.sum("lines").alias("lines"), F.sum("items").alias("items"))
+    bought_on = F.when(~F.col("of_product"), F.col("value").cast("int"))
+    agg = once.groupBy(*RFM_KEY).agg(
+        F.date_from_unix_date(F.max(bought_on)).alias("last_purchase_date"),
+        F.date_from_unix_date(F.min(bought_on)).alias("first_purchase_date"),
+        F.count(bought_on).alias("frequency"),
+        F.sum("items").alias("monetary_value"),
+        F.count(F.when(F.col("of_product"), F.col("value"))).alias("unique_products_purchased"),
+        F.sum("lines").alias("total_transactions"),
     )
     return agg.select(
         *RFM_KEY,
