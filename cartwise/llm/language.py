@@ -21,43 +21,54 @@ from pyspark.sql.window import Window
 from cartwise.llm.common import carried, text_or_empty, unpacked
 
 # Number signs such as halves and circled digits count as word characters, but are no letters.
-NUMBER_SIGNS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isnumeric() and not c.isalpha() and not c.isdecimal())
-WORDS = re.compile(rf"[^\W\d_{NUMBER_SIGNS}]+").findall
+NUMBER_SIGNS = frozenset(c for c in map(chr, range(sys.maxunicode + 1)) if c.isnumeric() and not c.isalpha() and not c.isdecimal())
+BLANKED = dict.fromkeys(map(ord, NUMBER_SIGNS), " ")
+LETTERS = re.compile(r"[^\W\d_]+").findall
 LONGEST_GRAM = 4
 UNKNOWN = "und"
 MOST = 3.0  # by which one word can speak for a language and against another
 KEEP, STEP = 300_000, 50_000  # words remembered, and words looked up at once
 
 
+def words_of(text: str) -> list[str]:
+    """Runs of letters. Few texts hold number signs, and a pattern that names them all is slow."""
+    if not text.isascii() and not NUMBER_SIGNS.isdisjoint(text):
+        text = text.translate(BLANKED)
+    return LETTERS(text)
+
+
 def grams(word: str, size: int) -> list[str]:
     marked = f"<{word}>" if size > 1 else word
     return [marked[at:at + size] for at in range(len(marked) - size + 1)]
 
 
+def _bounded(scores: np.ndarray) -> np.ndarray:
+    """No word counts for too much, so that the language of most words wins."""
+    return np.maximum(scores, scores.max() - MOST)
+
+
 class WordModel:
     """Log frequencies of words and of character n-grams in each language."""
 
     def __init__(self, languages: list[str], words: dict[str, np.ndarray], by_length: list[dict[str, np.ndarray]]):
-        self.languages, self.words, self.by_length = languages, words, by_length
+        self.languages, self.by_length = languages, by_length
+        self.words = {word: _bounded(scores) for word, scores in words.items()}
         self.recent: _Recent | None = None
 
     def score(self, word: str) -> np.ndarray:
         """Scores of a word for each language; equal ones if nothing of it is known."""
-        found = [self.words[word]] if word in self.words else []
+        if word in self.words:
+            return self.words[word]
         for size in range(len(self.by_length), 0, -1):
-            if found:
-                break
             table = self.by_length[size - 1]
             found = [table[gram] for gram in grams(word, size) if gram in table]
-        if not found:
-            return np.zeros(len(self.languages))
-        scores = sum(found) / len(found)
-        # No word counts for too much, so that the language of most words wins.
-        return np.maximum(scores, scores.max() - MOST)
+            if found:
+                return _bounded(sum(found) / len(found))
+        return np.zeros(len(self.languages))
 
     def predict(self, text: str) -> tuple[str, float]:
         """The likeliest language and its probability."""
-        total, words = np.zeros(len(self.languages)), WORDS(text.lower())
+        total, words = np.zeros(len(self.languages)), words_of(text.lower())
         if not words or not self.languages:
             return UNKNOWN, 0.0
         for at in range(0, len(words), STEP):
