@@ -9,29 +9,30 @@ from pyspark.sql import functions as F
 from cartwise.functions.columns import line_key
 
 LINE_KEY = ("customer_id", "product_id", "basket_date")
-LOADED_COLUMNS = ("basket_id", "customer_id", "product_id", "basket_date", "basket_count",
-                  "received_at", "batch_file")
+LOADED_COLUMNS = (*LINE_KEY, "basket_count", "received_at", "batch_file")
+
+
+def with_line_key(lines: DataFrame) -> DataFrame:
+    """Lines with their ``basket_id`` in front."""
+    return lines.select(line_key(*(F.col(name) for name in LINE_KEY)).alias("basket_id"), *lines.columns)
 
 
 def keyed_lines(raw: DataFrame) -> DataFrame:
     """Raw rows with a complete line key, with their ``basket_id``."""
     kept = raw.where(F.col("customer_id").isNotNull() & F.col("product_id").isNotNull()
                      & F.col("basket_date").isNotNull())
-    return kept.select(line_key(F.col("customer_id"), F.col("product_id"), F.col("basket_date")).alias("basket_id"),
-                       *LINE_KEY, "basket_count", "received_at", "batch_file")
+    return with_line_key(kept.select(*LOADED_COLUMNS))
 
 
 def merge_latest(table: DataFrame, batch: DataFrame) -> DataFrame:
-    """Merge keyed lines into the table: per line key the row that arrived
+    """Merge lines with a complete key into the table: per line key the row that arrived
     last wins (greatest received_at, then batch_file, then count, nulls
     lowest). A maximum over a total order: replays change nothing."""
     both = table.select(*LOADED_COLUMNS).unionByName(batch.select(*LOADED_COLUMNS))
     latest = F.max(F.struct(F.col("received_at").alias("r"), F.col("batch_file").alias("f"),
-                            F.col("basket_count").isNotNull().alias("h"), F.col("basket_count").alias("n"),
-                            F.col("basket_id").alias("id")))
+                            F.col("basket_count").isNotNull().alias("h"), F.col("basket_count").alias("n")))
     return both.groupBy(*LINE_KEY).agg(latest.alias("_w")).select(
-        F.col("_w.id").alias("basket_id"), *LINE_KEY, F.col("_w.n").alias("basket_count"),
-        F.col("_w.r").alias("received_at"), F.col("_w.f").alias("batch_file"))
+        *LINE_KEY, F.col("_w.n").alias("basket_count"), F.col("_w.r").alias("received_at"), F.col("_w.f").alias("batch_file"))
 
 
 def first_purchases(lines: DataFrame) -> DataFrame:

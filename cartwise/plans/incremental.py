@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartwise.operators import incremental as inc
@@ -25,7 +25,7 @@ from cartwise.sources import store
 
 
 # Raised by hand when stored state or stream checkpoints of older code no longer fit.
-STATE_VERSION = "v2"
+STATE_VERSION = "v3"
 
 
 def slug(path: str) -> str:
@@ -53,24 +53,47 @@ def _resume(spark, root: str, name: str):
 
 # Basket table -----------------------------------------------------------------
 
+SOLD = "customer_id bigint, product_id bigint, basket_date date, basket_count bigint"
+LINES = f"{SOLD}, received_at timestamp, batch_file string"
+
+
+def _month(date: str) -> Column:
+    return F.date_format(F.col(date), "yyyy-MM")
+
+
 def load_baskets_incrementally(raw: DataFrame, root: str, period: str = "month") -> DataFrame:
-    """Merge deliveries, one arrival period at a time, into the clean line table."""
+    """Merge deliveries, one arrival period at a time, into the clean line table.
+
+    The table lies in folders by purchase month. A delivery rewrites the months that it
+    has lines for, and its version lists where each month's lines are now. ``basket_id``
+    follows from the line key and is added when the table is read.
+    """
     spark = raw.sparkSession
-    keyed = inc.keyed_lines(raw)
+    keyed = inc.keyed_lines(raw).where(F.col("received_at").isNotNull())
     version, done = _resume(spark, root, "basket_table")
-    for label in arrival_batches(raw, "received_at", period):
+    places = {} if version is None else {
+        row["month"]: row["version"] for row in store.read_part(spark, root, "basket_table", version, "months").collect()}
+
+    def stored(months) -> DataFrame:
+        paths = [f"{store.data_path(root, 'basket_table', places[month])}/lines/month={month}" for month in months if month in places]
+        return spark.read.schema(LINES).parquet(*paths) if paths else spark.createDataFrame([], LINES)
+
+    arrivals: dict[str, list[str]] = {}
+    for row in keyed.select(_label("received_at", period).alias("label"), _month("basket_date").alias("month")).distinct().collect():
+        arrivals.setdefault(row["label"], []).append(row["month"])
+    for label, touched in sorted(arrivals.items()):
         if done is not None and label < done:
             continue
         batch = keyed.where(_label("received_at", period) == label)
-        if version is None:
-            table = inc.merge_latest(batch.limit(0), batch)
-        else:
-            table = inc.merge_latest(spark.read.parquet(store.data_path(root, "basket_table", version)), batch)
-        version, _ = store.publish(table, root, "basket_table", note=label)
+        version = store.new_version()
+        inc.merge_latest(stored(touched), batch).withColumn("month", _month("basket_date")).write.partitionBy("month").parquet(
+            f"{store.data_path(root, 'basket_table', version)}/lines")
+        places |= dict.fromkeys(touched, version)
+        store.write_part(spark.createDataFrame(list(places.items()), "month string, version string").coalesce(1),
+                         root, "basket_table", version, "months")
+        store.commit(spark, root, "basket_table", version, None, note=label)
         done = label
-    if version is None:
-        return keyed.limit(0).drop("batch_file")
-    return spark.read.parquet(store.data_path(root, "basket_table", version)).drop("batch_file")
+    return inc.with_line_key(stored(places)).drop("batch_file")
 
 
 # Daily sales with late rows ----------------------------------------------------
