@@ -102,11 +102,11 @@ def refresh_sales_daily(raw: DataFrame, customers: DataFrame, root: str, period:
     """Keep ``sales_daily`` equal to a rebuild over all rows received so far.
 
     Per batch: the batch's clean lines are appended (by label) to a lines
-    store partitioned by basket date; only the dates the batch touches are
-    re-aggregated from that store (partition pruning limits the scan to those
-    dates); first-purchase state is merged per customer; the windows are then
-    recomputed over the one-row-per-date table. Mart, per-date aggregates and
-    first-purchase state are committed together.
+    store in folders by purchase month, which hold few files each; only the
+    dates the batch touches are re-aggregated from that store (the scan opens
+    the folders of their months alone); first-purchase state is merged per
+    customer; the windows are then recomputed over the one-row-per-date table.
+    Mart, per-date aggregates and first-purchase state are committed together.
     """
     spark = raw.sparkSession
     lines_root = f"{root.rstrip('/')}/lines"
@@ -115,10 +115,12 @@ def refresh_sales_daily(raw: DataFrame, customers: DataFrame, root: str, period:
     for label in labels:
         if done is not None and label < done:
             continue
-        batch = clean_baskets(raw.where(_label("received_at", period) == label)).drop("_loaded_at")
-        batch.write.mode("overwrite").partitionBy("basket_date").parquet(f"{lines_root}/batch={label}")
-        all_lines = (spark.read.option("basePath", lines_root).parquet(lines_root)
-                     .where(F.col("batch") <= label).drop("batch"))
+        clean_baskets(raw.where(_label("received_at", period) == label)).select(*inc.LINE_KEY, "basket_count", _month("basket_date").alias("month")) \
+            .write.mode("overwrite").partitionBy("month").parquet(f"{lines_root}/batch={label}")
+        lines = inc.with_line_key(spark.read.schema(f"{SOLD}, batch string, month string").parquet(lines_root))
+        batch = lines.where(F.col("batch") == label)
+        months = [row["month"] for row in batch.select("month").distinct().collect()]
+        all_lines = lines.where((F.col("batch") <= label) & F.col("month").isin(months))
         touched = batch.select("basket_date").distinct()
         batch_tx = enrich_transactions(batch, customers)
         fresh = daily_base(enrich_transactions(all_lines.join(touched, "basket_date", "left_semi"), customers))
