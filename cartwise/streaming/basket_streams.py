@@ -287,28 +287,24 @@ def sliding_windows(lines: DataFrame, days: int) -> DataFrame:
 
 def stream_purchase_sessions(lines: DataFrame, root: str, gap_days: int = SESSION_GAP_DAYS) -> DataFrame:
     """Shopping spells per buyer: runs of purchase days at most ``gap_days``
-    apart. Each micro-batch updates distinct lines and items per (buyer, day),
-    and then the stored spells of the buyers in it, so a late row that bridges
-    two spells merges them."""
+    apart. Each micro-batch is stored with one row per line, and the spells of
+    the buyers in it are found anew from all their stored lines, so a late row
+    that bridges two spells merges them."""
     spark = lines.sparkSession
-    rows = lines.where(_keys_present())
-    distinct_lines = _ones(rows, ["customer_id", "basket_date", "product_id"], "lines",
-                           ["customer_id", "basket_date"], ["items"])
-    items = rows.select("customer_id", "basket_date", F.lit(None).cast("long").alias("lines"),
-                        F.col("basket_count").alias("items"))
-    agg = distinct_lines.unionByName(items).groupBy("customer_id", "basket_date").agg(
-        F.sum("lines").alias("lines"), F.sum("items").alias("items"))
-    days = KeyedTable(root, "buyer_days", ["customer_id", "basket_date"])
-    sessions = KeyedTable(root, "sessions", ["customer_id"])
+    keys = ["customer_id", "basket_date", "product_id"]
+    log, sessions = BatchLog(root, "session_lines"), KeyedTable(root, "sessions", ["customer_id"])
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        days(batch, batch_id)
-        buyers = days.batch(spark, batch_id).select("customer_id").distinct()
-        spells = sessions_from_days(days.current(spark).join(buyers, "customer_id", "left_semi"), gap_days)
+        log(batch.groupBy(*keys).agg(F.sum("basket_count").alias("items")), batch_id)
+        new = log.batch(spark, batch_id)
+        earlier = log.rows(spark).where(F.col("batch") < batch_id).drop("batch").join(new.select("customer_id"), "customer_id", "left_semi")
+        distinct = new.unionByName(earlier).groupBy(*keys).agg(F.sum("items").alias("items"))
+        spells = sessions_from_days(distinct.groupBy("customer_id", "basket_date").agg(
+            F.count("*").alias("lines"), F.sum("items").alias("items")), gap_days)
         # A buyer's spells are few: they are more than a week apart.
         sessions(spells.groupBy("customer_id").agg(F.collect_list(F.struct(*SESSION)).alias("sessions")), batch_id)
 
-    run_update(agg, update, _ck(root, "buyer_days"))
+    run_update(lines.where(_keys_present()).select(*keys, "basket_count"), update, _ck(root, "sessions"))
     stored = sessions.current(spark)
     return stored.select("customer_id", F.inline("sessions")) if stored is not None else spark.createDataFrame(
         [], "customer_id bigint, session_start date, session_end date, purchase_days bigint, lines bigint, items bigint")
