@@ -160,17 +160,30 @@ def stream_product_totals(lines: DataFrame, root: str) -> DataFrame:
 def stream_customer_first_seen(lines: DataFrame, root: str) -> DataFrame:
     """Each buyer once, when first seen (an append-only event log), and a
     table of first arrival and least purchase date kept current as later
-    rows arrive."""
+    rows arrive. Each micro-batch is summed up per buyer before it meets the
+    stored table, so no state is looked up for single rows."""
     spark = lines.sparkSession
     rows = lines.where(F.col("customer_id").isNotNull() & F.col("basket_date").isNotNull())
-    run_append(rows.dropDuplicates(["customer_id"]).select("customer_id", "received_at", "batch_file"),
-               f"{root}/new_buyers", _ck(root, "new_buyers"))
-    agg = rows.groupBy("customer_id").agg(F.min(F.struct("received_at", "batch_file")).alias("_f"),
-                                          F.min("basket_date").alias("first_basket_date"))
-    table = KeyedTable(root, "first_seen", ["customer_id"])
-    run_update(agg.select("customer_id", F.col("_f.received_at").alias("first_received_at"),
-                          F.col("_f.batch_file").alias("first_batch_file"), "first_basket_date"),
-               table, _ck(root, "first_seen"))
+    seen, table = BatchLog(root, "new_buyers"), KeyedTable(root, "first_seen", ["customer_id"])
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        # Summed up per file first: the least of times needs no sorting, the least of structs does.
+        by_file = batch.groupBy("customer_id", "batch_file").agg(F.min("received_at").alias("received_at"), F.min("basket_date").alias("basket_date"))
+        arrived = by_file.select("customer_id", F.struct("received_at", "batch_file").alias("first"), "basket_date", F.lit(False).alias("known"))
+        known = table.current(spark)
+        if known is not None:
+            arrived = arrived.unionByName(known.select(
+                "customer_id", F.struct(F.col("first_received_at").alias("received_at"), F.col("first_batch_file").alias("batch_file")).alias("first"),
+                F.col("first_basket_date").alias("basket_date"), F.lit(True).alias("known")))
+        buyers = arrived.groupBy("customer_id").agg(
+            F.min("first").alias("first"), F.min("basket_date").alias("first_basket_date"),
+            F.max("known").alias("known"), F.min("known").alias("absent")).where(~F.col("absent"))
+        # New buyers are stored first: once the table holds them, they are no longer new.
+        seen(buyers.where(~F.col("known")).select("customer_id", "first.*"), batch_id)
+        table(buyers.select("customer_id", F.col("first.received_at").alias("first_received_at"),
+                            F.col("first.batch_file").alias("first_batch_file"), "first_basket_date"), batch_id)
+
+    run_update(rows.select("customer_id", "basket_date", "received_at", "batch_file"), update, _ck(root, "first_seen"))
     return _result(table, spark, spark.createDataFrame(
         [], "customer_id bigint, first_received_at timestamp, first_batch_file string, first_basket_date date"))
 

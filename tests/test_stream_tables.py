@@ -6,7 +6,7 @@ import datetime as dt
 
 from cartwise.sources.tables import BASKET_LINES
 from cartwise.streaming import basket_streams as streams
-from cartwise.streaming.sinks import read_stream
+from cartwise.streaming.sinks import BatchLog, read_stream
 
 UTC = dt.timezone.utc
 
@@ -29,6 +29,17 @@ def stateful_folders(root):
     return list(root.glob("**/_checkpoints/*/state"))
 
 
+def test_new_buyers_are_told_once(spark, tmp_path):
+    root = tmp_path / "state"
+    for name, rows in zip("ab", DELIVERIES):
+        found = streams.stream_customer_first_seen(deliver(spark, tmp_path / "in", name, rows), str(root))
+    assert {(r.customer_id, r.first_batch_file, r.first_basket_date.day) for r in found.collect()} == {
+        (1, "f2", 1), (2, "f4", 5), (3, "f5", 9)}
+    told = BatchLog(str(root), "new_buyers").rows(spark).collect()
+    assert sorted((r.customer_id, r.batch_file, r.batch) for r in told) == [(1, "f3", 0), (2, "f4", 0), (3, "f5", 1)]
+    assert not stateful_folders(root)
+
+
 def test_a_late_line_joins_two_spells(spark, tmp_path):
     root = tmp_path / "state"
 
