@@ -1,15 +1,17 @@
 """Hourly sales by arrival time, in which an hour is final after a stated lateness.
 
 Two queries follow each other. The first splits arriving lines: those for hours
-that are final by now go to a side table, the others are passed on. The second
-adds up hours with a watermark of the same lateness, so Spark forgets the buyers
-and lines of an hour as soon as it is final. It can't drop a line that was passed
-on, as it never knows of later arrivals than the first query did.
+that were final before go to a side table, and those for hours that are still open
+afterwards are passed on. Hours that become final are added up from their lines at
+once, so a long backlog never has to be remembered. The second query adds up open
+hours with a watermark of the same lateness, so Spark forgets the buyers and lines
+of an hour as soon as it is final. It can't drop a line that was passed on, as it
+never knows of later arrivals than the first query did.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartwise.sources import store
@@ -21,9 +23,14 @@ NAMES = [column.split()[0] for column in LINE.split(", ")]
 HOURS = "window_start timestamp, window_end timestamp, lines bigint, buyers bigint, items bigint"
 
 
+def _hour_end() -> Column:
+    return (F.floor(F.unix_micros("received_at") / HOUR) + 1) * HOUR
+
+
 class _Split:
-    """Stores lines of hours that are still open and of those that are final, for each
-    micro-batch once. The commit record keeps the latest arrival so far."""
+    """Stores lines of hours that stay open, lines of hours that were final, and totals of
+    hours that become final, for each micro-batch once. The commit record keeps the latest
+    arrival so far."""
 
     def __init__(self, root: str, lateness_hours: int):
         self.root, self.lateness = root, lateness_hours * HOUR
@@ -35,12 +42,29 @@ class _Split:
         if batch_id <= last:
             return
         lines = batch.select(NAMES)
-        end = (F.floor(F.unix_micros("received_at") / HOUR) + 1) * HOUR
-        final = (end + self.lateness <= seen) if seen else F.lit(False)
-        for name, rows in (("open", lines.where(~final)), ("late", lines.where(final))):
+        newest = max(lines.agg(F.max(F.unix_micros("received_at"))).first()[0] or 0, seen)
+        final_at = _hour_end() + self.lateness
+        was_final = (final_at <= seen) if seen else F.lit(False)
+        for name, rows in (("open", lines.where(final_at > newest)), ("late", lines.where(was_final)),
+                           ("final", _totals(self._with_open(lines, seen).where(~was_final & (final_at <= newest))))):
             rows.write.mode("overwrite").parquet(f"{self.root}/{name}/batch={batch_id}")
-        newest = lines.agg(F.max(F.unix_micros("received_at"))).first()[0] or 0
-        store.commit(spark, self.root, "split", f"batch={batch_id}", None, note=f"{batch_id} {max(newest, seen)}")
+        store.commit(spark, self.root, "split", f"batch={batch_id}", None, note=f"{batch_id} {newest}")
+
+    def _with_open(self, lines: DataFrame, seen: int) -> DataFrame:
+        """``lines`` and those of earlier micro-batches that can belong to an hour still open at ``seen``."""
+        newest = F.split("note", " ")[1].cast("long")
+        recent = store.commits(lines.sparkSession, self.root, "split").where(newest > seen - self.lateness - HOUR).select("version").distinct().collect()
+        if not recent:
+            return lines
+        return lines.unionByName(lines.sparkSession.read.schema(LINE).parquet(*[f"{self.root}/open/{row['version']}" for row in recent]))
+
+
+def _totals(lines: DataFrame) -> DataFrame:
+    """Distinct lines and buyers, and items, of each hour."""
+    each = lines.groupBy(_hour_end().alias("end"), "customer_id", "product_id", "basket_date").agg(F.sum("basket_count").alias("items"))
+    buyers = each.groupBy("end", "customer_id").agg(F.count("*").alias("lines"), F.sum("items").alias("items"))
+    return buyers.groupBy("end").agg(F.sum("lines").alias("lines"), F.count("*").alias("buyers"), F.sum("items").alias("items")).select(
+        F.timestamp_micros(F.col("end") - HOUR).alias("window_start"), F.timestamp_micros("end").alias("window_end"), "lines", "buyers", "items")
 
 
 def late_lines(spark, root: str) -> DataFrame:
@@ -60,11 +84,13 @@ def stream_hourly_sales(lines: DataFrame, root: str, lateness_hours: int = 2) ->
     query = (complete.writeStream.foreachBatch(_Split(root, lateness_hours)).option("checkpointLocation", f"{root}/_checkpoints/split")
              .trigger(availableNow=True).start())
     query.awaitTermination()
+    if not store.latest(spark, root, "split"):
+        return spark.createDataFrame([], HOURS)
     table = KeyedTable(root, "hours", ["window_start", "window_end"])
-    if store.latest(spark, root, "split"):
-        run_update(_count_hours(spark.readStream.schema(LINE).parquet(f"{root}/open/batch=*"), lateness_hours), table, f"{root}/_checkpoints/hours")
-    hours = table.current(spark)
-    return hours if hours is not None else spark.createDataFrame([], HOURS)
+    run_update(_count_hours(spark.readStream.schema(LINE).parquet(f"{root}/open/batch=*"), lateness_hours), table, f"{root}/_checkpoints/hours")
+    final, hours = spark.read.schema(HOURS).parquet(f"{root}/final/batch=*"), table.current(spark)
+    # The second query has seen only those lines of a final hour that came while it was open.
+    return final if hours is None else hours.join(final, "window_start", "left_anti").unionByName(final)
 
 
 def _count_hours(lines: DataFrame, lateness_hours: int) -> DataFrame:

@@ -77,3 +77,15 @@ def test_hours_become_final(spark, tmp_path):
     # After a much later line, buyers and lines of all earlier hours are forgotten.
     assert len(arrive("e", [line(5, 10, 1, 1, (2, 20))])) == 5
     assert remembered() < before
+
+
+def test_a_backlog_is_not_remembered(spark, tmp_path):
+    """Hours that are final at the end of a micro-batch are counted without state."""
+    source, root = str(tmp_path / "in"), str(tmp_path / "state")
+    rows = [line(n % 7 if hour else 1, n, 1, 2, (2, hour)) for hour in range(20) for n in range(30)]
+    spark.createDataFrame([*rows, *rows], BASKET_LINES).coalesce(1).write.parquet(f"{source}/basket_lines_a.parquet")
+    found = rows_of(stream_hourly_sales(read_stream(spark, source, "basket_lines*.parquet", BASKET_LINES), root))
+    assert [row[2:] for row in found] == [(30, 1, 120), *[(30, 7, 120)] * 19]
+    # The last three hours are open: 30 lines and 7 buyers each, and one row of totals.
+    known = [spark.read.format("statestore").option("operatorId", n).load(f"{root}/_checkpoints/hours").count() for n in range(3)]
+    assert sum(known) == 3 * (30 + 7 + 1)
