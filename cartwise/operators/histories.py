@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartwise.functions.columns import CUTOFF_DATE
-from cartwise.operators.incremental import keyed_lines, merge_latest
+from cartwise.operators.incremental import keyed_lines, merge_latest_by_period
 
 SNAPSHOTS = tuple(datetime.date(2019, month, 1) for month in range(1, 6))
 
@@ -35,19 +35,21 @@ def customer_training_table(raw: DataFrame, snapshots: tuple[datetime.date, ...]
     keyed = keyed_lines(raw)
     moments = F.array(*(F.lit(day) for day in snapshots))
     arrived = F.floor(F.unix_micros("received_at") / 86_400_000_000)  # days since 1970 in UTC
-    # Rows that arrived between the same two snapshots can be merged before they are repeated.
     since = F.size(F.filter(moments, lambda day: F.unix_date(day) <= arrived))
-    parts = [merge_latest(keyed.limit(0), keyed.where((since <= n) & (F.col("basket_date") < F.lit(day)))).withColumn("snapshot", F.lit(day))
-             for n, day in enumerate(snapshots)]
-    known = parts[0]
-    for part in parts[1:]:
-        known = known.unionByName(part)
+    # Lines are merged once for all snapshots. One that is known at a snapshot stays known.
+    merged = merge_latest_by_period(keyed, since, len(snapshots))
+    at = F.array(*[F.when(F.col("after")[n].isNotNull() & (F.col("basket_date") < F.lit(day)), F.struct(
+        F.lit(day).alias("snapshot"), F.col("after")[n]["basket_count"].alias("basket_count"))) for n, day in enumerate(snapshots)])
+    lines = merged.select("customer_id", "product_id", "basket_date", F.filter(at, lambda known: known.isNotNull()).alias("known"))
+    known = lines.select("customer_id", "basket_date", F.inline("known"))
     ago = F.datediff("snapshot", "basket_date")
     days = known.groupBy("snapshot", "customer_id", "basket_date").agg(
         F.count("*").alias("n"), F.sum("basket_count").alias("items")).groupBy("snapshot", "customer_id").agg(
         F.sum("n").alias("lines"), F.count("*").alias("purchase_days"), F.count(F.when(ago <= 30, 1)).alias("recent_days"),
         F.sum("items").alias("items"), F.min(ago).cast("long").alias("days_since_last"))
-    products = known.groupBy("snapshot", "customer_id").agg(F.count_distinct("product_id").alias("products"))
+    first = lines.where(F.size("known") > 0).groupBy("customer_id", "product_id").agg(F.min(F.col("known")[0]["snapshot"]).alias("first"))
+    products = first.select("customer_id", F.explode(F.filter(moments, lambda day: day >= F.col("first"))).alias("snapshot")).groupBy(
+        "snapshot", "customer_id").agg(F.count("*").alias("products"))
     ahead = F.filter(moments, lambda day: (day <= F.col("basket_date")) & (F.col("basket_date") < F.date_add(day, horizon)))
     bought = keyed.select("customer_id", F.explode(ahead).alias("snapshot")).distinct().withColumn("bought_next", F.lit(True))
     return days.join(products, ["snapshot", "customer_id"]).join(bought, ["snapshot", "customer_id"], "left").select(
